@@ -60,3 +60,38 @@ def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = messages.valid_records(read_table(spark, data_dir, "topic_messages"))
     return reconcile.daily_versions(read_table(spark, data_dir, "employee_data"), csv_scan(spark, data_dir), valid)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their
+# names; each states what the job of the same stem returns.
+
+CURRENT_OBJECTS_CTE = """
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY last_modified DESC, version_id DESC) AS rn
+    FROM landing_objects) WHERE rn = 1)
+"""
+
+FILE_DISCOVERY_SQL = "WITH " + CURRENT_OBJECTS_CTE + """
+SELECT object_key, size, last_modified FROM cur WHERE suffix(object_key, '.csv')
+"""
+
+NEW_FILES_ONLY_SQL = "WITH " + CURRENT_OBJECTS_CTE + """
+SELECT object_key, last_modified FROM cur
+WHERE suffix(object_key, '.csv') AND object_key NOT IN (SELECT object_key FROM file_ledger)
+"""
+
+REWRITTEN_OBJECTS_SQL = """
+SELECT object_key, count(*) AS versions, min(last_modified) AS first_modified, max(last_modified) AS last_modified,
+       count(DISTINCT etag) > 1 AS content_changed
+FROM landing_objects GROUP BY object_key HAVING count(*) >= 2
+"""
+
+LEDGER_COMPACTION_SQL = """
+WITH l AS (SELECT object_key, min(processed_at) AS first_processed, count(*) AS times_processed
+           FROM file_ledger GROUP BY object_key),
+o AS (SELECT object_key, max(last_modified) AS newest FROM landing_objects GROUP BY object_key)
+SELECT l.object_key, first_processed, times_processed, o.object_key IS NOT NULL AS in_bucket,
+       COALESCE(o.newest > first_processed, false) AS modified_after
+FROM l LEFT JOIN o ON l.object_key = o.object_key
+"""
