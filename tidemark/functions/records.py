@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import strict_bigint, value_text
-from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS, RECORD_SCHEMA
+from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS
 
 
 def decode(value: Column) -> Column:
@@ -19,19 +19,18 @@ def decode(value: Column) -> Column:
     return value.cast("string")
 
 
-def member_names(text: Column) -> Column:
-    """Top-level member names of a JSON object; NULL when the text is not one object."""
-    return F.json_object_keys(text)
+def members(text: Column) -> Column:
+    """A JSON object's top-level members as a map of name to text, in one parse.
 
-
-def is_object(text: Column) -> Column:
-    """True when the text is one JSON object; NULL, empty and malformed text give false."""
-    return F.coalesce(member_names(text).isNotNull(), F.lit(False))
+    NULL when the text is NULL, empty, malformed or not an object; ``{}`` gives an
+    empty map. String members give their decoded text, JSON null gives NULL, and
+    numbers, arrays and objects give their JSON text. Names match exactly.
+    """
+    return F.from_json(text, "map<string,string>")
 
 
-def parse_record(text: Column) -> Column:
-    """The ten record fields as a struct of text; NULL when the value is not an object."""
-    return F.when(is_object(text), F.from_json(text, RECORD_SCHEMA))
+def field(members_map: Column, name: str) -> Column:
+    return members_map.getItem(name)
 
 
 def encode_record(df: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import truncate_to
 
 from tidemark.functions.parsing import parse_record_timestamp, strict_bigint, micros_since_epoch
-from tidemark.functions.records import decode
+from tidemark.functions.records import decode, members
 from tidemark.operators.keyed import first_seen
 from tidemark.operators.messages import MESSAGE_ORDER, parsed, valid_records
 from tidemark.operators.ordered import with_running_max_before
@@ -67,10 +67,7 @@ def id_text_collisions(messages: DataFrame) -> DataFrame:
 
 def member_profile(messages: DataFrame) -> DataFrame:
     """Per top-level member name: messages, JSON nulls, empty strings, expected or not."""
-    text = decode(F.col("value"))
-    members = F.from_json(text, "map<string,string>")
-    objs = messages.select(F.when(F.json_object_keys(text).isNotNull(), members).alias("m")) \
-                   .where(F.col("m").isNotNull())
+    objs = messages.select(members(decode(F.col("value"))).alias("m")).where(F.col("m").isNotNull())
     kv = objs.select(F.explode("m").alias("member_name", "v"))
     expected = F.col("member_name").isin(*EMPLOYEE_COLUMNS)
     return kv.groupBy("member_name").agg(

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_record_timestamp, strict_bigint, strict_date
-from tidemark.functions.records import decode, first_bad_integer, is_object, parse_record
+from tidemark.functions.records import decode, field, first_bad_integer, members
+from tidemark.operators.rowwise import evaluate_once
 from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS
 
 MESSAGE_ORDER = ["msg_timestamp", "partition", "offset"]
@@ -26,12 +27,12 @@ def parsed(messages: DataFrame) -> DataFrame:
     Keeps ``partition, offset, msg_timestamp`` and ``value_text`` for later steps.
     """
     text = decode(F.col("value"))
-    return messages.select(
-        "partition", "offset", F.col("timestamp").alias("msg_timestamp"),
-        text.alias("value_text"), is_object(text).alias("is_object"),
-        parse_record(text).alias("record"),
-    ).select("partition", "offset", "msg_timestamp", "value_text", "is_object",
-             *[F.col("record." + c).alias(c) for c in EMPLOYEE_COLUMNS])
+    once = evaluate_once(messages.withColumnRenamed("timestamp", "msg_timestamp"),
+                         ["partition", "offset", "msg_timestamp"],
+                         [text.alias("value_text"), members(text).alias("members")])
+    return once.select("partition", "offset", "msg_timestamp", "value_text",
+                       F.col("members").isNotNull().alias("is_object"),
+                       *[field(F.col("members"), c).alias(c) for c in EMPLOYEE_COLUMNS])
 
 
 def typed(records: DataFrame) -> DataFrame:

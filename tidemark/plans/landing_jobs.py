@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import files, messages, reconcile
+from tidemark.operators.rowwise import spread
 from tidemark.sources import landing
 from tidemark.sources.tables import read_table
 
 
 def objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_objects")
+    """The bucket table, spread over all cores for CSV parsing when it arrives in few partitions."""
+    return spread(read_table(spark, data_dir, "landing_objects"))
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = messages.valid_records(read_table(spark, data_dir, "topic_messages"))
+    valid = messages.valid_records(spread(read_table(spark, data_dir, "topic_messages")))
     return reconcile.daily_versions(read_table(spark, data_dir, "employee_data"), csv_scan(spark, data_dir), valid)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import audits, keyed, messages, reconcile
+from tidemark.operators.rowwise import spread
 from tidemark.schema import EMPLOYEE_COLUMNS
 from tidemark.sources.tables import read_table
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+    """The topic table, spread over all cores for JSON parsing when it arrives in few partitions."""
+    return spread(read_table(spark, data_dir, "topic_messages"))
 
 
 def target(spark: SparkSession, data_dir: str) -> DataFrame:

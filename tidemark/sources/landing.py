@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import csvtext
+from tidemark.operators.rowwise import evaluate_once
 from tidemark.schema import EMPLOYEE_COLUMNS
 
 # Keys the relay treats as CSV: ending in '.csv' exactly, at any folder depth.
@@ -61,11 +62,13 @@ def split_objects(bodies: DataFrame, expected: list[str] = EMPLOYEE_COLUMNS) ->
     (array of raw record strings after the header), ``header_ok`` (every expected
     name present), ``extra_names`` (header names beyond the expected ones).
     """
-    text = csvtext.without_bom(F.col("body").cast("string"))
-    recs = csvtext.records(text)
-    split = (bodies
-             .withColumn("valid_utf8", F.is_valid_utf8(F.col("body").cast("string")))
-             .withColumn("all_records", F.when(F.col("valid_utf8"), recs))
+    raw = F.col("body").cast("string")
+    valid = F.is_valid_utf8(raw)
+    keep = [c for c in bodies.columns if c != "body"]
+    once = evaluate_once(bodies, keep, [
+        valid.alias("valid_utf8"),
+        F.when(valid, csvtext.records(csvtext.without_bom(raw))).alias("all_records")])
+    split = (once
              .withColumn("header", F.transform(
                  csvtext.fields(F.get(F.col("all_records"), 0)),
                  lambda f: F.coalesce(csvtext.unquote(f), F.lit(""))))
@@ -79,12 +82,13 @@ def split_objects(bodies: DataFrame, expected: list[str] = EMPLOYEE_COLUMNS) ->
 
 def exploded_records(split: DataFrame) -> DataFrame:
     """One row per record of readable objects: ``record_no`` from 1, ``fields``, ``field_ok``."""
-    return (split.where(F.col("valid_utf8") & F.col("header_ok"))
-            .select("*", F.posexplode("records").alias("pos", "record"))
-            .withColumn("record_no", (F.col("pos") + 1).cast("bigint"))
-            .withColumn("fields", csvtext.unquoted_fields(F.col("record")))
-            .withColumn("field_ok", F.size("fields") == F.size("header"))
-            .drop("pos", "records"))
+    rows = (split.where(F.col("valid_utf8") & F.col("header_ok"))
+            .select(*[c for c in split.columns if c != "records"],
+                    F.posexplode("records").alias("pos", "record")))
+    keep = [c for c in rows.columns if c not in ("pos", "record")]
+    once = evaluate_once(rows, keep, [(F.col("pos") + 1).cast("bigint").alias("record_no"),
+                                      csvtext.unquoted_fields(F.col("record")).alias("fields")])
+    return once.withColumn("field_ok", F.size("fields") == F.size("header"))
 
 
 def bind_by_header(df: DataFrame, names: list[str]) -> list[Column]:
