@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import date_text
+from tidemark.functions.records import decode, members
 from tidemark.operators.files import landed_versions
 from tidemark.operators.cursor import default_cursor
 from tidemark.operators.versions import latest_rows
-from tidemark.schema import TARGET_COLUMNS
+from tidemark.schema import EMPLOYEE_COLUMNS, TARGET_COLUMNS
+from tidemark.sources.landing import current_csv_bodies, scan_csv_objects
 
 
 def daily_versions(source: DataFrame, records: DataFrame, valid: DataFrame) -> DataFrame:
@@ -74,3 +76,33 @@ def refresh_diff(before: DataFrame, loaded: DataFrame, after: DataFrame) -> Data
     return j.select(F.coalesce("a_id", "b_id").alias("id"), change.alias("change"),
                     F.when(change == "replaced", diff).otherwise(F.array().cast("array<string>"))
                     .alias("changed_columns"))
+
+
+def _content_key(columns) -> Column:
+    """One text key over the ten record fields, empty text and NULL alike."""
+    return F.to_json(F.struct(*[F.nullif(c, F.lit("")).alias(n) for n, c in columns]),
+                     {"ignoreNullFields": "false"})
+
+
+def relayed_delivery(objects: DataFrame, ledger: DataFrame, topic: DataFrame) -> DataFrame:
+    """Per relayed file: records and how many reached the topic not at all, exactly once, or more.
+
+    Records and messages are matched on their ten field texts. A record whose text
+    also occurs in other relayed files (archive copies, retried exports) is
+    expected once per copy, so ``copies`` relayed records of one text account for
+    ``copies`` messages.
+    """
+    relayed = ledger.select("object_key").distinct()
+    recs = scan_csv_objects(current_csv_bodies(objects).join(relayed, "object_key", "left_semi"))
+    recs = recs.withColumn("content", _content_key([(c, F.col(c)) for c in EMPLOYEE_COLUMNS]))
+    m = topic.select(members(decode(F.col("value"))).alias("m")).where(F.col("m").isNotNull())
+    sent = (m.select(_content_key([(c, F.col("m").getItem(c)) for c in EMPLOYEE_COLUMNS]).alias("content"))
+            .groupBy("content").agg(F.count(F.lit(1)).alias("messages")))
+    copies = recs.groupBy("content").agg(F.count(F.lit(1)).alias("copies"))
+    per_record = recs.join(copies, "content").join(sent, "content", "left").fillna(0, ["messages"])
+    return per_record.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("messages") == 0).alias("missing_records"),
+        F.count_if(F.col("messages") == F.col("copies")).alias("delivered_once"),
+        F.count_if(F.col("messages") > F.col("copies")).alias("delivered_more"),
+        F.count_if((F.col("messages") > 0) & (F.col("messages") < F.col("copies"))).alias("delivered_fewer"))

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.records import encode_text_record
+from tidemark.schema import EMPLOYEE_COLUMNS
+from tidemark.session import run_folder
 
 from tidemark.operators import files, messages, reconcile
 from tidemark.operators.rowwise import spread
@@ -59,6 +65,51 @@ def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.drift_union(objects(spark, data_dir))
 
 
+def relay_new_files(spark: SparkSession, objects_df: DataFrame, ledger_df: DataFrame, root: str) -> DataFrame:
+    """Publish every record of unprocessed landing files as a keyed JSON message, then record the files.
+
+    Files are the current CSV objects whose key the ledger lacks. Steps, in order:
+    a report of unreadable files (``reports/``), one message per record keyed by
+    the id text (``topic/``), and one ledger row per handled file, records or not
+    (``ledger/``), appended only after the messages are written. A failed write
+    fails the run before the ledger moves, so files are relayed at least once and
+    never skipped. Returns the messages of this run.
+    """
+    new = files.unprocessed(objects_df, ledger_df).select("object_key")
+    bodies = landing.current_csv_bodies(objects_df).join(new, "object_key", "left_semi")
+    stamp = run_folder(spark, "file_relay").rsplit("/", 1)[-1]
+    (files.audit_bodies(bodies.select("object_key", "size", "body"))
+     .where(~F.col("status").isin("ok", "header_only"))
+     .write.mode("overwrite").parquet(f"{root}/reports/run={stamp}"))
+    recs = landing.scan_csv_objects(bodies)
+    msgs = recs.select("object_key", "record_no", F.col("id").alias("key"),
+                       encode_text_record(EMPLOYEE_COLUMNS).alias("value"))
+    msgs.write.mode("overwrite").parquet(f"{root}/topic/run={stamp}")
+    (new.select("object_key", F.localtimestamp().alias("processed_at"))
+     .write.mode("append").parquet(f"{root}/ledger"))
+    return spark.read.parquet(f"{root}/topic/run={stamp}")
+
+
+def relay_ledger(spark: SparkSession, root: str, history: DataFrame) -> DataFrame:
+    """The given ledger plus the files this relay recorded below ``root``."""
+    try:
+        own = spark.read.parquet(f"{root}/ledger")
+    except AnalysisException:
+        return history
+    return history.select("object_key", "processed_at").unionByName(own)
+
+
+def file_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "file_relay")
+    return relay_new_files(spark, objects(spark, data_dir), ledger(spark, data_dir), root)
+
+
+def file_message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relayed landing file: records, and how many reached the topic never, once or too often."""
+    topic = spread(read_table(spark, data_dir, "topic_messages"))
+    return reconcile.relayed_delivery(objects(spark, data_dir), ledger(spark, data_dir), topic)
+
+
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = messages.valid_records(spread(read_table(spark, data_dir, "topic_messages")))
     return reconcile.daily_versions(read_table(spark, data_dir, "employee_data"), csv_scan(spark, data_dir), valid)
