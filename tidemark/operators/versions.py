@@ -37,10 +37,18 @@ def conflicting_versions(df: DataFrame) -> DataFrame:
 
 
 def clean_versions(df: DataFrame) -> DataFrame:
-    """Distinct timestamped rows, without ambiguous (id, timestamp) pairs."""
-    distinct = df.where(F.col("timestamp").isNotNull()).select(*EMPLOYEE_COLUMNS).distinct()
-    ambiguous = distinct.groupBy("id", "timestamp").count().where(F.col("count") > 1)
-    return distinct.join(ambiguous.select("id", "timestamp"), ["id", "timestamp"], "left_anti")
+    """Distinct timestamped rows, without ambiguous (id, timestamp) pairs.
+
+    One aggregation per (id, timestamp): the smallest and largest row (as structs,
+    NULL equal to NULL) coincide exactly when the pair holds one distinct row.
+    Repeated copies collapse map-side, so a pair stored very many times is cheap.
+    """
+    others = [c for c in EMPLOYEE_COLUMNS if c not in ("id", "timestamp")]
+    row = F.struct(*others)
+    g = (df.where(F.col("timestamp").isNotNull()).groupBy("id", "timestamp")
+         .agg(F.min(row).alias("lo"), F.max(row).alias("hi")))
+    return (g.where(F.col("lo").eqNullSafe(F.col("hi")))
+            .select("id", *[F.col("lo." + c).alias(c) for c in others], "timestamp"))
 
 
 def change_log(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import keyed, messages
 from tidemark.operators.messages import MESSAGE_ORDER
+from tidemark.operators.rowwise import spread
 from tidemark.schema import ATTRIBUTE_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
@@ -39,7 +40,12 @@ def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid records and quarantined rejects of one micro-batch of messages."""
+    """Valid records and quarantined rejects of one micro-batch of messages.
+
+    A micro-batch read from a few large files arrives in few partitions; it is
+    spread over all cores before the JSON parse.
+    """
+    batch = spread(batch)
     return messages.valid_records(batch), messages.rejects(batch)
 
 
