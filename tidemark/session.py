@@ -26,14 +26,21 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs put checkpoints, landing batches and keyed targets below it, so every
-    executor and a restarted driver see the same files.
+    executor and a restarted driver see the same files. A session started
+    without that setting may name one with ``SparkContext.setCheckpointDir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
+def ensure_shared_root(spark: SparkSession, fallback: str) -> None:
+    """Name ``fallback`` as the shared folder when the session has none (local runs, tests)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
