@@ -8,7 +8,6 @@ from tests import brute
 from tidemark.operators import keyed, messages
 from tidemark.plans import landing_jobs, message_jobs
 from tidemark.session import run_folder
-from tidemark.sinks import keyed_table
 from tidemark.sources.tables import read_table
 from tidemark.streaming import file_stream, message_stream
 

@@ -9,7 +9,6 @@ from tidemark.functions.parsing import truncate_to
 
 from tidemark.functions.parsing import parse_record_timestamp, strict_bigint, micros_since_epoch
 from tidemark.functions.records import decode, members
-from tidemark.operators.keyed import first_seen
 from tidemark.operators.messages import MESSAGE_ORDER, parsed, valid_records
 from tidemark.operators.ordered import with_running_max_before
 from tidemark.schema import EMPLOYEE_COLUMNS
@@ -121,7 +120,3 @@ def state_growth(messages: DataFrame) -> DataFrame:
                        F.col("new_ids").cast("bigint").alias("new_ids"),
                        F.sum("new_ids").over(w).cast("bigint").alias("state_size"))
 
-
-__all__ = ["delivery_counts", "offset_gaps", "duplicate_values", "id_text_collisions",
-           "member_profile", "publish_lag", "out_of_order", "distinct_ids", "state_growth",
-           "first_seen"]
