@@ -74,6 +74,26 @@ def rows_by_run(df: DataFrame, ranges: DataFrame, column: str = CURSOR_COLUMN) -
                     F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
 
 
+def rows_at_saved_cursors(df: DataFrame, runs: DataFrame, column: str = CURSOR_COLUMN,
+                          max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Rows whose timestamp equals a saved cursor: the rows a strict cursor loses when committed late.
+
+    A run saves the largest timestamp it exported. Rows that share that instant but
+    commit after the run are never exported, since later runs ask for
+    ``timestamp > cursor``. Commit times are not in the table, so this lists every
+    row at a saved cursor instant, with the run and how crowded the instant is;
+    ``other_rows`` > 0 marks instants where such a loss can hide behind an exported
+    row. The saved cursors are broadcast after a size check.
+    """
+    cursors = runs.select("run_id", "saved_at", F.col("range_end").alias("_at"))
+    hits = df.join(broadcast_if_small(cursors, max_broadcast_rows), F.col(column) == F.col("_at"))
+    per_instant = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_at")) \
+                    .agg(F.count(F.lit(1)).alias("_n"))
+    return (hits.join(per_instant, "_at")
+            .select("run_id", "saved_at", "id", F.col(column).alias("timestamp"),
+                    (F.col("_n") - 1).alias("other_rows")))
+
+
 def replay_schedule(df: DataFrame, first_tick: dt.datetime, last_tick: dt.datetime,
                     step: dt.timedelta = dt.timedelta(minutes=2),
                     column: str = CURSOR_COLUMN) -> DataFrame:

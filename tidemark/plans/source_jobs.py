@@ -67,6 +67,12 @@ def increments_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.rows_by_run(source(spark, data_dir), ranges)
 
 
+def late_commit_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows sitting exactly at a saved cursor instant, where late commits are lost unseen."""
+    ranges = cursors.run_ranges(cursor_log(spark, data_dir))
+    return extract.rows_at_saved_cursors(source(spark, data_dir), ranges)
+
+
 def uncapturable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.uncapturable(source(spark, data_dir))
 
