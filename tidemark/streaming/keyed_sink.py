@@ -1,16 +1,19 @@
 """A first-seen keyed load for ``foreachBatch``, safe to replay and to restart.
 
 Per micro-batch: reduce the batch to the first row per key in a stated order, drop
-keys already seen in earlier batches, record the new keys, and upsert them into a
-keyed target. State lives in files below ``root``:
+keys already seen in earlier batches, and write the new keys' rows. State lives in
+files below ``root``:
 
-* ``seen/epoch=<n>``   keys first seen in batch n, with their loaded row
-* ``target/``          keyed snapshots (``sinks.keyed_table``), version n after batch n
+* ``seen/epoch=<n>``    rows of the keys first seen in batch n, in target layout
 * ``rejects/epoch=<n>`` records that failed validation in batch n
 
-Batch n only reads state written by batches before n, and rewrites its own
-folders whole, so a batch that Spark replays after a failure produces the same
-files again. The in-batch reduction is a partial aggregation, so a hot key is
+A first-seen row never changes once written, so the seen log is itself a table
+unique on the key, and the keyed target is the base table with those keys
+replaced: ``upsert(base, seen)``. Each batch writes only its own new rows, never
+the whole target; :meth:`FirstSeenLoader.snapshot` writes a compacted copy when
+one is wanted. Batch n reads only state written by batches before n and rewrites
+its own folders whole, so a batch that Spark replays after a failure produces the
+same files again. The in-batch reduction is a partial aggregation, so a hot key is
 combined map-side; the seen-key check is an anti join on the key.
 """
 
@@ -52,10 +55,6 @@ class FirstSeenLoader:
         self.collect_metrics = collect_metrics
         self.metrics: list[dict] = []
 
-    @property
-    def target_root(self) -> str:
-        return f"{self.root}/target"
-
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         valid, rejected = self.prepare(batch)
@@ -65,19 +64,29 @@ class FirstSeenLoader:
         seen = _read_before(spark, f"{self.root}/seen", epoch)
         new = firsts if seen is None else firsts.join(seen.select(self.key), self.key, "left_anti")
         self.to_target(new).write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
-        new_rows = spark.read.parquet(f"{self.root}/seen/epoch={epoch}")
-        current = keyed_table.read(spark, self.target_root, self.base, before=epoch)
-        if current is None:
-            current = spark.createDataFrame([], new_rows.schema)
-        keyed_table.write(upsert(current, new_rows, self.key), self.target_root, epoch)
         if self.collect_metrics:
             self.metrics.append({
-                "epoch": epoch, "input_rows": batch.count(), "emitted_rows": new_rows.count(),
-                "target_rows": keyed_table.read(spark, self.target_root).count()})
+                "epoch": epoch, "input_rows": batch.count(),
+                "emitted_rows": spark.read.parquet(f"{self.root}/seen/epoch={epoch}").count(),
+                "target_rows": self.result(spark).count()})
+
+    def seen(self, spark: SparkSession) -> DataFrame | None:
+        """Rows of every key loaded so far, one per key."""
+        return _read_before(spark, f"{self.root}/seen", 1 << 62)
 
     def result(self, spark: SparkSession) -> DataFrame | None:
-        """The target after the last completed batch (``base`` if none ran)."""
-        return keyed_table.read(spark, self.target_root, self.base)
+        """The keyed target: the base table with every loaded key's row in place (``base`` if none)."""
+        seen = self.seen(spark)
+        if seen is None:
+            return self.base
+        if self.base is None:
+            return seen
+        return upsert(self.base, seen, self.key)
+
+    def snapshot(self, spark: SparkSession, version: int) -> DataFrame:
+        """Write the current target as one compacted snapshot and return it."""
+        keyed_table.write(self.result(spark), f"{self.root}/target", version)
+        return keyed_table.read(spark, f"{self.root}/target")
 
 
 def run_available(stream: DataFrame, loader: FirstSeenLoader, checkpoint: str) -> None:

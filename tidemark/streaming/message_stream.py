@@ -57,11 +57,14 @@ def first_seen_loader(root: str, base: DataFrame | None = None, collect_metrics:
 
 def load_topic(spark: SparkSession, topic_folder: str, glob: str, run: str,
                base: DataFrame | None = None, restarts: int = 1) -> DataFrame:
-    """Stream the topic into a first-seen keyed target; optionally restart on the checkpoint."""
+    """Stream the topic into a first-seen keyed target; optionally restart on the checkpoint.
+
+    Batches append their new keys; the target is compacted into one snapshot at the end.
+    """
     loader = first_seen_loader(run, base)
     for _ in range(1 + restarts):
         run_available(read_file_topic_stream(spark, topic_folder, glob), loader, f"{run}/checkpoint")
-    return loader.result(spark)
+    return loader.snapshot(spark, 0)
 
 
 def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
