@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import csvtext
 from tidemark.operators.rowwise import evaluate_once
+from tidemark.operators.sizing import broadcast_if_small
 from tidemark.schema import EMPLOYEE_COLUMNS
 
 # Keys the relay treats as CSV: ending in '.csv' exactly, at any folder depth.
@@ -48,9 +49,14 @@ def discover_csv_objects(objects: DataFrame) -> DataFrame:
     return listing.join(current, ["object_key", "version_id"], "left_semi")
 
 
-def current_csv_bodies(objects: DataFrame) -> DataFrame:
-    """Current CSV objects with their bytes: ``object_key, last_modified, size, body``."""
-    found = discover_csv_objects(objects).select("version_id")
+def current_csv_bodies(objects: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Current CSV objects with their bytes: ``object_key, last_modified, size, body``.
+
+    The current version ids (one short string per object) are broadcast after a
+    size check, so the bodies stream through a broadcast semi-join and are never
+    shuffled; beyond the limit the join shuffles on the version id.
+    """
+    found = broadcast_if_small(discover_csv_objects(objects).select("version_id"), max_broadcast_rows)
     return objects.join(found, "version_id", "left_semi") \
                   .select("object_key", "last_modified", "size", "body")
 
