@@ -59,7 +59,11 @@ def joining_dates(messages: DataFrame) -> DataFrame:
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot load, with the raw text and the reason."""
-    p = parsed(messages)
+    return rejects_of(parsed(messages))
+
+
+def rejects_of(p: DataFrame) -> DataFrame:
+    """Rejects of already parsed messages (see :func:`parsed`)."""
     reason = F.when(~F.col("is_object"), F.lit("not_json_object")).otherwise(first_bad_integer())
     return (p.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
             .select("partition", "offset", F.col("value_text").alias("raw"), "reject_reason",
@@ -84,7 +88,12 @@ def valid_records(messages: DataFrame) -> DataFrame:
     Columns: id, name, age, gender, department, position, salary, joining_date (date),
     experience_years, record_timestamp, id_text, msg_timestamp, partition, offset.
     """
-    t = typed(parsed(messages)).where(F.col("reject_reason").isNull())
+    return valid_of(parsed(messages))
+
+
+def valid_of(p: DataFrame) -> DataFrame:
+    """Valid records of already parsed messages (see :func:`parsed`)."""
+    t = typed(p).where(F.col("reject_reason").isNull())
     return t.select(
         F.col("id_value").alias("id"), "name", F.col("age_value").alias("age"), "gender",
         "department", "position", F.col("salary_value").alias("salary"),

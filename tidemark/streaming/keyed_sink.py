@@ -40,14 +40,15 @@ def _read_before(spark: SparkSession, folder: str, epoch: int) -> DataFrame | No
 class FirstSeenLoader:
     """The ``foreachBatch`` function of a first-seen load.
 
-    ``prepare(batch) -> (valid, rejects)`` validates a micro-batch; ``valid`` must
-    hold ``key``, the ``order`` columns and ``values``. ``to_target(rows)`` maps the
+    ``prepare(batch) -> (valid, rejects, kept)`` validates a micro-batch; ``valid``
+    must hold ``key``, the ``order`` columns and ``values``; ``kept`` lists
+    DataFrames persisted for the batch, released when it is done. ``to_target(rows)`` maps the
     first-seen rows to target rows. ``base`` is the target before the first batch
     (empty when None). ``metrics`` collects per-batch counts on the driver.
     """
 
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
-                 prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None]],
+                 prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None, list[DataFrame]]],
                  to_target: Callable[[DataFrame], DataFrame],
                  base: DataFrame | None = None, collect_metrics: bool = False):
         self.root, self.key, self.order, self.values = root, key, order, values
@@ -57,13 +58,15 @@ class FirstSeenLoader:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        valid, rejected = self.prepare(batch)
+        valid, rejected, kept = self.prepare(batch)
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{self.root}/rejects/epoch={epoch}")
         firsts = first_per_key(valid, self.key, self.order, [self.key, *self.values])
         seen = _read_before(spark, f"{self.root}/seen", epoch)
         new = firsts if seen is None else firsts.join(seen.select(self.key), self.key, "left_anti")
         self.to_target(new).write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
+        for df in kept:
+            df.unpersist()
         if self.collect_metrics:
             self.metrics.append({
                 "epoch": epoch, "input_rows": batch.count(),

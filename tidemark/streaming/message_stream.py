@@ -39,14 +39,14 @@ def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
-def validate_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Valid records and quarantined rejects of one micro-batch of messages.
 
     A micro-batch read from a few large files arrives in few partitions; it is
-    spread over all cores before the JSON parse.
+    spread over all cores, parsed once, and kept for its two uses.
     """
-    batch = spread(batch)
-    return messages.valid_records(batch), messages.rejects(batch)
+    p = messages.parsed(spread(batch)).persist()
+    return messages.valid_of(p), messages.rejects_of(p), [p]
 
 
 def first_seen_loader(root: str, base: DataFrame | None = None, collect_metrics: bool = False) -> FirstSeenLoader:
