@@ -1,12 +1,18 @@
 """Physical plans: pushdown, one parse per value, no Python in the data path."""
 
+import contextlib
+import io
+
 import pytest
 
 from tidemark.plans import landing_jobs, message_jobs, source_jobs
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_cursor_filter_reaches_the_scan(spark, sf001):
