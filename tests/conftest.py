@@ -35,3 +35,10 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=[f for f in ("sf0.01", "odd")
+                                         if os.path.isdir(os.path.join(os.environ.get("TEST_DATA_DIR", ""), f))])
+def data_dir(request) -> str:
+    """sf0.01 and, where present, the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)

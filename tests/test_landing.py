@@ -7,17 +7,17 @@ from tidemark.plans import landing_jobs
 from tidemark.schema import EMPLOYEE_COLUMNS
 
 
-def test_csv_scan_matches_python_csv(spark, sf001):
+def test_csv_scan_matches_python_csv(spark, data_dir):
     got = {(r.object_key, r.record_no): {c: r[c] for c in EMPLOYEE_COLUMNS}
-           for r in landing_jobs.csv_scan(spark, sf001).collect()}
-    assert got == brute.csv_records(brute.table(sf001, "landing_objects"))
+           for r in landing_jobs.csv_scan(spark, data_dir).collect()}
+    assert got == brute.csv_records(brute.table(data_dir, "landing_objects"))
 
 
-def test_skip_bad_files_statuses(spark, sf001):
+def test_skip_bad_files_statuses(spark, data_dir):
     got = {r.object_key: (r.status, r.rows_read, r.rows_rejected, r.extra_columns)
-           for r in landing_jobs.skip_bad_files(spark, sf001).collect()}
+           for r in landing_jobs.skip_bad_files(spark, data_dir).collect()}
     expected = {}
-    for k, obj in brute.csv_files(brute.table(sf001, "landing_objects")).items():
+    for k, obj in brute.csv_files(brute.table(data_dir, "landing_objects")).items():
         status, header, recs = brute.parse_body(obj["body"])
         good = sum(1 for r in recs if len(r) == len(header))
         ok = status == "ok"
@@ -27,8 +27,8 @@ def test_skip_bad_files_statuses(spark, sf001):
     assert {s for s, *_ in got.values()} >= {"ok", "empty_object", "invalid_utf8"}
 
 
-def test_duplicate_exports_and_missed_rows(spark, sf001):
-    recs = brute.csv_records(brute.table(sf001, "landing_objects"))
+def test_duplicate_exports_and_missed_rows(spark, data_dir):
+    recs = brute.csv_records(brute.table(data_dir, "landing_objects"))
     versions = Counter()
     files = {}
     for (k, _), r in recs.items():
@@ -38,17 +38,17 @@ def test_duplicate_exports_and_missed_rows(spark, sf001):
         versions[(vid, vts)] += 1
         files.setdefault((vid, vts), set()).add(k)
     expected = {v: (len(files[v]), n) for v, n in versions.items() if len(files[v]) >= 2}
-    got = {(r.id, r.timestamp): (r.files, r.copies) for r in landing_jobs.duplicate_exports(spark, sf001).collect()}
+    got = {(r.id, r.timestamp): (r.files, r.copies) for r in landing_jobs.duplicate_exports(spark, data_dir).collect()}
     assert got == expected
-    source = Counter((r["id"], r["timestamp"]) for r in brute.table(sf001, "employee_data")
+    source = Counter((r["id"], r["timestamp"]) for r in brute.table(data_dir, "employee_data")
                      if r["timestamp"] is not None and r["timestamp"] > brute.EPOCH)
     missed = {v: n for v, n in source.items() if v not in versions}
-    got = {(r.id, r.timestamp): r.rows for r in landing_jobs.missed_rows(spark, sf001).collect()}
+    got = {(r.id, r.timestamp): r.rows for r in landing_jobs.missed_rows(spark, data_dir).collect()}
     assert got == missed
 
 
-def test_landing_file_stats(spark, sf001):
-    recs = brute.csv_records(brute.table(sf001, "landing_objects"))
+def test_landing_file_stats(spark, data_dir):
+    recs = brute.csv_records(brute.table(data_dir, "landing_objects"))
     per = {}
     for (k, _), r in recs.items():
         s = per.setdefault(k, {"records": 0, "ids": set(), "ts": [], "float": 0})
@@ -63,25 +63,25 @@ def test_landing_file_stats(spark, sf001):
     expected = {k: (s["records"], len(s["ids"]), min(s["ts"], default=None), max(s["ts"], default=None), s["float"])
                 for k, s in per.items()}
     got = {r.object_key: (r.records, r.distinct_ids, r.min_timestamp, r.max_timestamp, r.float_integers)
-           for r in landing_jobs.landing_file_stats(spark, sf001).collect()}
+           for r in landing_jobs.landing_file_stats(spark, data_dir).collect()}
     assert got == expected
 
 
-def test_schema_drift_union_keeps_extra_column(spark, sf001):
-    df = landing_jobs.schema_drift_union(spark, sf001)
+def test_schema_drift_union_keeps_extra_column(spark, data_dir):
+    df = landing_jobs.schema_drift_union(spark, data_dir)
     assert "manager_id" in df.columns
     got = {(r.object_key, r.record_no): {c: r[c] for c in EMPLOYEE_COLUMNS + ["manager_id"]} for r in df.collect()}
-    assert got == brute.csv_records(brute.table(sf001, "landing_objects"), extra=["manager_id"])
+    assert got == brute.csv_records(brute.table(data_dir, "landing_objects"), extra=["manager_id"])
 
 
-def test_file_relay_publishes_each_record_once_and_records_files(spark, sf001):
+def test_file_relay_publishes_each_record_once_and_records_files(spark, data_dir):
     import json
     from tidemark.session import run_folder
-    objects, ledger = landing_jobs.objects(spark, sf001), landing_jobs.ledger(spark, sf001)
+    objects, ledger = landing_jobs.objects(spark, data_dir), landing_jobs.ledger(spark, data_dir)
     root = run_folder(spark, "test_relay")
     first = landing_jobs.relay_new_files(spark, objects, ledger, root).collect()
-    new_keys = {r.object_key for r in landing_jobs.new_files_only(spark, sf001).collect()}
-    recs = brute.csv_records(brute.table(sf001, "landing_objects"))
+    new_keys = {r.object_key for r in landing_jobs.new_files_only(spark, data_dir).collect()}
+    recs = brute.csv_records(brute.table(data_dir, "landing_objects"))
     expected = {k: v for k, v in recs.items() if k[0] in new_keys}
     got = {(r.object_key, r.record_no): json.loads(r.value) for r in first}
     assert got == expected

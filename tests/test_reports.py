@@ -8,8 +8,8 @@ from tidemark.plans import extract_jobs, landing_jobs, message_jobs, source_jobs
 from tidemark.schema import TARGET_COLUMNS
 
 
-def test_department_headcount_and_top_positions(spark, sf001):
-    cur = brute.latest_rows(brute.table(sf001, "employee_data")).values()
+def test_department_headcount_and_top_positions(spark, data_dir):
+    cur = brute.latest_rows(brute.table(data_dir, "employee_data")).values()
     groups = defaultdict(list)
     for r in cur:
         groups[brute.group_key(r["department"])].append(r)
@@ -20,7 +20,7 @@ def test_department_headcount_and_top_positions(spark, sf001):
                        max(sal, default=None))
     got = {r.department: (r.headcount, None if r.avg_salary is None else round(r.avg_salary, 6),
                           r.min_salary, r.max_salary)
-           for r in source_jobs.department_headcount(spark, sf001).collect()}
+           for r in source_jobs.department_headcount(spark, data_dir).collect()}
     assert got == expected
     top = {}
     for k, rows in groups.items():
@@ -28,16 +28,16 @@ def test_department_headcount_and_top_positions(spark, sf001):
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:3]
         for i, (p, n) in enumerate(ranked, start=1):
             top[(k, i)] = (p, n)
-    got = {(r.department, r.rank): (r.position, r.headcount) for r in source_jobs.top_positions(spark, sf001).collect()}
+    got = {(r.department, r.rank): (r.position, r.headcount) for r in source_jobs.top_positions(spark, data_dir).collect()}
     assert got == top
 
 
-def test_salary_quantiles_within_rank_error(spark, sf001):
+def test_salary_quantiles_within_rank_error(spark, data_dir):
     groups = defaultdict(list)
-    for r in brute.latest_rows(brute.table(sf001, "employee_data")).values():
+    for r in brute.latest_rows(brute.table(data_dir, "employee_data")).values():
         if r["salary"] is not None:
             groups[brute.group_key(r["department"])].append(r["salary"])
-    rows = source_jobs.salary_quantiles_approx(spark, sf001).collect()
+    rows = source_jobs.salary_quantiles_approx(spark, data_dir).collect()
     assert {r.department for r in rows} == set(groups)
     for r in rows:
         vals = groups[r.department]
@@ -45,18 +45,18 @@ def test_salary_quantiles_within_rank_error(spark, sf001):
         assert brute.rank_ok(vals, r.p50, 0.5) and brute.rank_ok(vals, r.p90, 0.9)
 
 
-def test_as_of_snapshot_picks_latest_row_at_or_before(spark, sf001):
+def test_as_of_snapshot_picks_latest_row_at_or_before(spark, data_dir):
     t = dt.datetime(2025, 3, 1)
-    rows = [r for r in brute.table(sf001, "employee_data") if r["timestamp"] is not None and r["timestamp"] <= t]
+    rows = [r for r in brute.table(data_dir, "employee_data") if r["timestamp"] is not None and r["timestamp"] <= t]
     expected = brute.latest_rows(rows)
-    got = {r.id: r.asDict() for r in source_jobs.as_of_snapshot(spark, sf001).collect()}
+    got = {r.id: r.asDict() for r in source_jobs.as_of_snapshot(spark, data_dir).collect()}
     assert got == expected
 
 
-def test_target_drift(spark, sf001):
-    latest = brute.latest_rows(brute.table(sf001, "employee_data"))
+def test_target_drift(spark, data_dir):
+    latest = brute.latest_rows(brute.table(data_dir, "employee_data"))
     expected = {}
-    for t in brute.table(sf001, "target_items"):
+    for t in brute.table(data_dir, "target_items"):
         s = latest.get(t["id"])
         if s is None:
             continue
@@ -64,7 +64,7 @@ def test_target_drift(spark, sf001):
         diff = [c for c in TARGET_COLUMNS if c != "id" and src[c] != t[c]]
         if diff:
             expected[t["id"]] = (tuple(diff), s["timestamp"])
-    got = {r.id: (tuple(r.changed_columns), r.source_timestamp) for r in source_jobs.target_drift(spark, sf001).collect()}
+    got = {r.id: (tuple(r.changed_columns), r.source_timestamp) for r in source_jobs.target_drift(spark, data_dir).collect()}
     assert got == expected
 
 
@@ -91,11 +91,11 @@ def _target_rows(df):
     return {r.id: {c: r[c] for c in TARGET_COLUMNS} for r in df.collect()}
 
 
-def test_employee_sync_batch_is_first_valid_row_past_cursor(spark, sf001):
-    c = brute.saved_cursor(brute.table(sf001, "cursor_log"))
-    rows = [r for r in brute.table(sf001, "employee_data") if r["timestamp"] is not None and r["timestamp"] > c]
+def test_employee_sync_batch_is_first_valid_row_past_cursor(spark, data_dir):
+    c = brute.saved_cursor(brute.table(data_dir, "cursor_log"))
+    rows = [r for r in brute.table(data_dir, "employee_data") if r["timestamp"] is not None and r["timestamp"] > c]
     expected = _first_valid_by_timestamp(rows, blank_to_null=True)
-    got = _target_rows(extract_jobs.employee_sync_batch(spark, sf001))
+    got = _target_rows(extract_jobs.employee_sync_batch(spark, data_dir))
     assert set(got) == set(expected)
     # Rows sharing the smallest timestamp may differ; compare ids without such ties exactly.
     tied = Counter((r["id"], r["timestamp"]) for r in rows)
@@ -105,27 +105,27 @@ def test_employee_sync_batch_is_first_valid_row_past_cursor(spark, sf001):
             assert got[i] == expected[i]
 
 
-def test_initial_backfill(spark, sf001):
-    rows = [r for r in brute.table(sf001, "employee_data") if r["timestamp"] is not None and r["timestamp"] > brute.EPOCH]
+def test_initial_backfill(spark, data_dir):
+    rows = [r for r in brute.table(data_dir, "employee_data") if r["timestamp"] is not None and r["timestamp"] > brute.EPOCH]
     expected = _first_valid_by_timestamp(rows, blank_to_null=True)
-    got = _target_rows(extract_jobs.initial_backfill(spark, sf001))
+    got = _target_rows(extract_jobs.initial_backfill(spark, data_dir))
     assert got == expected
 
 
-def test_source_merge_upsert(spark, sf001):
-    c = brute.saved_cursor(brute.table(sf001, "cursor_log"))
-    rows = [r for r in brute.table(sf001, "employee_data") if r["timestamp"] is not None and r["timestamp"] > c
+def test_source_merge_upsert(spark, data_dir):
+    c = brute.saved_cursor(brute.table(data_dir, "cursor_log"))
+    rows = [r for r in brute.table(data_dir, "employee_data") if r["timestamp"] is not None and r["timestamp"] > c
             and all(r[f] is not None for f in brute.INTS)]
     latest = brute.latest_rows(rows)
-    expected = {t["id"]: {k: t[k] for k in TARGET_COLUMNS} for t in brute.table(sf001, "target_items")}
+    expected = {t["id"]: {k: t[k] for k in TARGET_COLUMNS} for t in brute.table(data_dir, "target_items")}
     for i, r in latest.items():
         expected[i] = dict({k: r[k] for k in TARGET_COLUMNS}, joining_date=brute.iso(r["joining_date"]))
-    assert _target_rows(extract_jobs.source_merge_upsert(spark, sf001)) == expected
+    assert _target_rows(extract_jobs.source_merge_upsert(spark, data_dir)) == expected
 
 
-def test_json_field_profile(spark, sf001):
+def test_json_field_profile(spark, data_dir):
     prof = defaultdict(lambda: [0, 0, 0])
-    for m in brute.messages(sf001):
+    for m in brute.messages(data_dir):
         if m["obj"] is None:
             continue
         for k, v in m["obj"].items():
@@ -134,12 +134,12 @@ def test_json_field_profile(spark, sf001):
             prof[k][2] += v == ""
     expected = {k: (a, b, c, k in brute.FIELDS) for k, (a, b, c) in prof.items()}
     got = {r.member_name: (r.messages, r.null_values, r.empty_texts, r.expected)
-           for r in message_jobs.json_field_profile(spark, sf001).collect()}
+           for r in message_jobs.json_field_profile(spark, data_dir).collect()}
     assert got == expected
 
 
-def test_publish_lag_and_distinct_ids(spark, sf001):
-    msgs = brute.messages(sf001)
+def test_publish_lag_and_distinct_ids(spark, data_dir):
+    msgs = brute.messages(data_dir)
     lags = defaultdict(list)
     for m in msgs:
         if m["obj"] is None:
@@ -147,7 +147,7 @@ def test_publish_lag_and_distinct_ids(spark, sf001):
         ts = brute.record_ts(m["fields"]["timestamp"])
         if ts is not None:
             lags[m["timestamp"].date()].append((m["timestamp"] - ts).total_seconds())
-    rows = message_jobs.publish_lag_quantiles(spark, sf001).collect()
+    rows = message_jobs.publish_lag_quantiles(spark, data_dir).collect()
     assert {r.day for r in rows} == set(lags)
     for r in rows:
         v = lags[r.day]
@@ -160,22 +160,22 @@ def test_publish_lag_and_distinct_ids(spark, sf001):
             for day in (m["timestamp"].date(), None):
                 ids[day].add(m["typed"]["id"])
                 counts[day] += 1
-    got = {r.day: (r.valid_records, r.approx_ids) for r in message_jobs.distinct_ids_approx(spark, sf001).collect()}
+    got = {r.day: (r.valid_records, r.approx_ids) for r in message_jobs.distinct_ids_approx(spark, data_dir).collect()}
     assert set(got) == set(ids)
     for day, (n, approx) in got.items():
         assert n == counts[day] and abs(approx - len(ids[day])) <= 0.05 * len(ids[day])
 
 
-def test_daily_reconciliation(spark, sf001):
-    src = {(r["id"], r["timestamp"]) for r in brute.table(sf001, "employee_data")
+def test_daily_reconciliation(spark, data_dir):
+    src = {(r["id"], r["timestamp"]) for r in brute.table(data_dir, "employee_data")
            if r["timestamp"] is not None and r["timestamp"] > brute.EPOCH}
     landed = set()
-    for r in brute.csv_records(brute.table(sf001, "landing_objects")).values():
+    for r in brute.csv_records(brute.table(data_dir, "landing_objects")).values():
         vid, vts = brute.whole_int(r["id"]), brute.record_ts(r["timestamp"])
         if vid is not None and vts is not None:
             landed.add((vid, vts))
     pub = set()
-    for m in brute.messages(sf001):
+    for m in brute.messages(data_dir):
         if m["reason"] is None:
             ts = brute.record_ts(m["fields"]["timestamp"])
             if ts is not None:
@@ -190,5 +190,5 @@ def test_daily_reconciliation(spark, sf001):
         days[v[1].date()][2] += 1
         days[v[1].date()][4] += v not in landed
     got = {r.day: [r.source_versions, r.landed_versions, r.published_versions, r.landed_not_in_source,
-                   r.published_not_landed] for r in landing_jobs.daily_reconciliation(spark, sf001).collect()}
+                   r.published_not_landed] for r in landing_jobs.daily_reconciliation(spark, data_dir).collect()}
     assert got == dict(days)
