@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import epoch_plus_micros, micros_since_epoch
@@ -74,6 +74,54 @@ def rows_by_run(df: DataFrame, ranges: DataFrame, column: str = CURSOR_COLUMN) -
                     F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids")))
 
 
+def freshness(df: DataFrame, runs: DataFrame, column: str = CURSOR_COLUMN) -> DataFrame:
+    """Per saved run: how far the saved cursor trailed the save time, and what was waiting.
+
+    ``lag_seconds`` = saved_at - cursor; ``waiting_rows`` = rows with a timestamp in
+    (cursor, saved_at], changes already made when the run saved its cursor but
+    left for the next run. Uses the same day-split range join as ``rows_in_ranges``.
+    """
+    spans = runs.select("run_id", F.col("range_end").alias("range_start"), F.col("saved_at").alias("range_end"))
+    waiting = (rows_in_ranges(df.select("id", column), spans, column).groupBy("run_id")
+               .agg(F.count(F.lit(1)).alias("waiting_rows")))
+    lag = (micros_since_epoch(F.col("saved_at")) - micros_since_epoch(F.col("range_end"))) / F.lit(1_000_000.0)
+    return (runs.join(waiting, "run_id", "left")
+            .select("run_id", "saved_at", F.col("range_end").alias("cursor"), lag.alias("lag_seconds"),
+                    F.coalesce("waiting_rows", F.lit(0)).cast("bigint").alias("waiting_rows")))
+
+
+def reexports(df: DataFrame, runs: DataFrame, next_cursor: dt.datetime | None = None,
+              column: str = CURSOR_COLUMN) -> DataFrame:
+    """Per run: rows it exported that an earlier run had already exported (after a rewind).
+
+    Each run's range starts where the previous run's ended, so the ranges of all
+    earlier runs together cover exactly (default, largest earlier cursor]. A run
+    therefore re-exports its rows at or below that bound, and the count is one
+    range join over the clipped ranges. With ``next_cursor`` (the cursor in force),
+    the next run is included too, with a NULL run_id: after a rewind it is the run
+    that will send rows again.
+    """
+    last_run = runs.select(F.max("run_id")).scalar()
+    if next_cursor is not None:
+        pending = (runs.agg(F.max("saved_at").alias("saved_at"), F.max("range_end").alias("_top"),
+                            F.max("run_id").alias("_last"))
+                   .select((F.col("_last") + 1).alias("run_id"),
+                           F.timestamp_add("MICROSECOND", F.lit(1), F.col("saved_at")).alias("saved_at"),
+                           ntz_literal(next_cursor).alias("range_start"),
+                           F.greatest(F.col("_top"), ntz_literal(next_cursor)).alias("range_end")))
+        runs = runs.select("run_id", "saved_at", "range_start", "range_end").unionByName(pending)
+    earlier = Window.orderBy("saved_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    clipped = (runs.withColumn("_covered", F.max("range_end").over(earlier))
+               .select("run_id", "saved_at", "range_start", "_covered",
+                       F.least("range_end", "_covered").alias("range_end"))
+               .where(F.col("_covered").isNotNull() & (F.col("range_end") > F.col("range_start"))))
+    counts = rows_by_run(df, clipped.select("run_id", "range_start", "range_end"), column)
+    return (counts.where(F.col("rows") > 0)
+            .select(F.when(F.col("run_id") <= last_run, F.col("run_id")).alias("run_id"),
+                    F.col("range_start").alias("reexport_from"), F.col("range_end").alias("reexport_to"),
+                    F.col("rows").alias("reexported_rows"), "distinct_ids"))
+
+
 def rows_at_saved_cursors(df: DataFrame, runs: DataFrame, column: str = CURSOR_COLUMN,
                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Rows whose timestamp equals a saved cursor: the rows a strict cursor loses when committed late.

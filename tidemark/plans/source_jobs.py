@@ -73,6 +73,17 @@ def late_commit_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.rows_at_saved_cursors(source(spark, data_dir), ranges)
 
 
+def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved extract run: cursor lag behind the save time and rows left waiting."""
+    return extract.freshness(source(spark, data_dir), cursors.run_ranges(cursor_log(spark, data_dir)))
+
+
+def rewind_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract run, and for the next run (run_id NULL): rows sent again because a cursor moved back."""
+    log = cursor_log(spark, data_dir)
+    return extract.reexports(source(spark, data_dir), cursors.run_ranges(log), cursors.load_cursor(log))
+
+
 def uncapturable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.uncapturable(source(spark, data_dir))
 
@@ -239,6 +250,37 @@ FROM ranges r LEFT JOIN employee_data e
 GROUP BY r.run_id, r.range_start, r.range_end
 """
 
+EXTRACT_FRESHNESS_SQL = "WITH " + RUN_RANGES_CTE + r"""
+SELECT r.run_id, r.saved_at, r.range_end AS cursor,
+       (epoch_us(r.saved_at) - epoch_us(r.range_end)) / 1000000.0 AS lag_seconds,
+       count(e.id) AS waiting_rows
+FROM ranges r LEFT JOIN employee_data e ON e.timestamp > r.range_end AND e.timestamp <= r.saved_at
+GROUP BY r.run_id, r.saved_at, r.range_end
+"""
+
+REWIND_REEXPORTS_SQL = "WITH " + CURSOR_IN_FORCE_CTE + ", " + RUN_RANGES_CTE + r""",
+all_runs AS (
+  SELECT run_id, saved_at, range_start, range_end FROM ranges
+  UNION ALL
+  SELECT NULL, (SELECT max(saved_at) FROM ranges) + INTERVAL 1 MICROSECOND, c,
+         greatest((SELECT max(range_end) FROM ranges), c) FROM cur),
+bounds AS (
+  SELECT *, max(range_end) OVER (ORDER BY saved_at, run_id NULLS LAST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+  FROM all_runs),
+hits AS (
+  SELECT r.run_id, r.saved_at, r.range_start, r.covered, r.range_end, e.id, e.timestamp
+  FROM bounds r JOIN employee_data e ON e.timestamp > r.range_start AND e.timestamp <= r.range_end)
+SELECT run_id, range_start AS reexport_from, least(range_end, covered) AS reexport_to,
+       count(*) AS reexported_rows, count(DISTINCT id) AS distinct_ids
+FROM hits h
+WHERE EXISTS (SELECT 1 FROM ranges p
+              WHERE (p.saved_at < h.saved_at OR (p.saved_at = h.saved_at AND p.run_id < h.run_id)
+                     OR h.run_id IS NULL)
+                AND h.timestamp > p.range_start AND h.timestamp <= p.range_end)
+GROUP BY run_id, range_start, least(range_end, covered)
+"""
+
 UNCAPTURABLE_ROWS_SQL = r"""
 SELECT *, CASE WHEN timestamp IS NULL THEN 'null_timestamp' ELSE 'at_or_before_default' END AS reason
 FROM employee_data WHERE timestamp IS NULL OR timestamp <= TIMESTAMP '1970-01-01 00:00:00'
