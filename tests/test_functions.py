@@ -35,9 +35,10 @@ def test_strict_integers(spark):
 def test_dates_and_timestamps(spark):
     assert one_column(spark, ["2024-02-29", "2024-02-30", "2024-1-5", "", " 2024-01-05", None], strict_date) == [
         dt.date(2024, 2, 29), None, None, None, None, None]
-    assert one_column(spark, ["2025-01-01 00:03:02", "2025-01-01 00:03:02.5", "2025-01-01T00:03:02", "x"],
-                      parse_record_timestamp) == [
-        dt.datetime(2025, 1, 1, 0, 3, 2), dt.datetime(2025, 1, 1, 0, 3, 2, 500000), None, None]
+    assert one_column(spark, ["2025-01-01 00:03:02", "2025-01-01 00:03:02.5", "2025-01-01T00:03:02", "x",
+                              "2025-01-01 00:03:02\n"], parse_record_timestamp) == [
+        dt.datetime(2025, 1, 1, 0, 3, 2), dt.datetime(2025, 1, 1, 0, 3, 2, 500000), None, None, None]
+    assert one_column(spark, ["2024-01-05\n"], strict_date) == [None]
     ts = [dt.datetime(2025, 1, 1, 0, 3, 2), dt.datetime(2025, 1, 1, 0, 3, 2, 500)]
     df = spark.createDataFrame([(t,) for t in ts], "v timestamp_ntz")
     assert [r[0] for r in df.select(timestamp_text(F.col("v"))).collect()] == [
@@ -64,3 +65,9 @@ def test_csv_split_odd_records(spark):
     assert fields == [["a", "b", "c"], ["x, y", 'say "hi"', "two\nlines"], [None, None, "z"], ["last", "1", "2"]]
     bom = spark.createDataFrame([("﻿id,x",)], "t string")
     assert bom.select(csvtext.without_bom(F.col("t"))).first()[0] == "id,x"
+
+
+def test_csv_keys_end_exactly_in_csv(spark):
+    from tidemark.sources.landing import is_csv_key
+    keys = ["a/b.csv", "a/b.CSV", "a/b.csv.tmp", "a/b.txt", "a/b.csv\n", "deep/er/x.csv"]
+    assert one_column(spark, keys, is_csv_key) == [True, False, False, False, False, True]

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shapes, as Java regular expressions.
-CURSOR_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-RECORD_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# Text shapes, as Java regular expressions; \z is the very end of the text (Java's
+# $ would also accept a final line break).
+CURSOR_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+RECORD_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+EDGE_SPACE_PATTERN = r"^\s+|\s+\z"
 
 
 def strip_space(c: Column) -> Column:
@@ -53,7 +54,7 @@ def whole_number_bigint(text: Column) -> Column:
     """
     t = strip_space(text)
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN),
-                  F.regexp_replace(t, r"\.0+$", "").try_cast("bigint"))
+                  F.regexp_replace(t, r"\.0+\z", "").try_cast("bigint"))
 
 
 def strict_date(text: Column) -> Column:

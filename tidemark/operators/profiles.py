@@ -97,7 +97,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count_if(col.isNull()).alias(f"{c}__nulls"))
         if types[c] == "string":
             aggs.append(F.count_if(col == "").alias(f"{c}__empty"))
-            aggs.append(F.count_if((col != "") & col.rlike(r"^\s|\s$")).alias(f"{c}__padded"))
+            aggs.append(F.count_if((col != "") & col.rlike(r"^\s|\s\z")).alias(f"{c}__padded"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"{c}__empty"))
             aggs.append(F.lit(0).cast("bigint").alias(f"{c}__padded"))

@@ -16,8 +16,8 @@ from tidemark.operators.rowwise import evaluate_once
 from tidemark.operators.sizing import broadcast_if_small
 from tidemark.schema import EMPLOYEE_COLUMNS
 
-# Keys the relay treats as CSV: ending in '.csv' exactly, at any folder depth.
-CSV_KEY_PATTERN = r"\.csv$"
+# Keys the relay treats as CSV: ending in '.csv' exactly (case-sensitive), at any folder depth.
+CSV_SUFFIX = ".csv"
 
 
 def current_versions(objects: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def current_versions(objects: DataFrame) -> DataFrame:
 
 
 def is_csv_key(key: Column) -> Column:
-    return key.rlike(CSV_KEY_PATTERN)
+    return F.endswith(key, F.lit(CSV_SUFFIX))
 
 
 def discover_csv_objects(objects: DataFrame) -> DataFrame:
