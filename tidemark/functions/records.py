@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.parsing import strict_bigint, value_text
-from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS
+from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS, RECORD_SCHEMA
 
 
 def decode(value: Column) -> Column:
@@ -33,6 +34,27 @@ def field(members_map: Column, name: str) -> Column:
     return members_map.getItem(name)
 
 
+# A column that takes the raw text of values that do not parse as an object.
+NOT_AN_OBJECT = "_tidemark_not_an_object"
+RECORD_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(NOT_AN_OBJECT, T.StringType())])
+
+
+def record(text: Column) -> Column:
+    """The ten record fields as a struct of text, in one parse of the value.
+
+    NULL for NULL or empty text. Text that is malformed or not an object (an array,
+    a string, a number) lands in the ``NOT_AN_OBJECT`` field instead. Fields bind
+    by exact name; string members give their decoded text, JSON null gives NULL.
+    """
+    return F.from_json(text, RECORD_PARSE_SCHEMA, {"columnNameOfCorruptRecord": NOT_AN_OBJECT,
+                                                   "mode": "PERMISSIVE"})
+
+
+def record_is_object(parsed_record: Column) -> Column:
+    """True when :func:`record` found one JSON object."""
+    return parsed_record.isNotNull() & parsed_record.getField(NOT_AN_OBJECT).isNull()
+
+
 def encode_record(df: DataFrame) -> Column:
     """One JSON object of text per row over the ten employee columns, nulls written out."""
     types = dict(df.dtypes)

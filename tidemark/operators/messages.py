@@ -6,11 +6,11 @@ record that cannot load never hides a later valid one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_record_timestamp, strict_bigint, strict_date
-from tidemark.functions.records import decode, field, first_bad_integer, members
+from tidemark.functions.records import decode, record, record_is_object
 from tidemark.operators.rowwise import evaluate_once
 from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS
 
@@ -29,10 +29,10 @@ def parsed(messages: DataFrame) -> DataFrame:
     text = decode(F.col("value"))
     once = evaluate_once(messages.withColumnRenamed("timestamp", "msg_timestamp"),
                          ["partition", "offset", "msg_timestamp"],
-                         [text.alias("value_text"), members(text).alias("members")])
-    return once.select("partition", "offset", "msg_timestamp", "value_text",
-                       F.col("members").isNotNull().alias("is_object"),
-                       *[field(F.col("members"), c).alias(c) for c in EMPLOYEE_COLUMNS])
+                         [text.alias("value_text"), record(text).alias("record")])
+    is_obj = record_is_object(F.col("record"))
+    return once.select("partition", "offset", "msg_timestamp", "value_text", is_obj.alias("is_object"),
+                       *[F.when(is_obj, F.col("record").getField(c)).alias(c) for c in EMPLOYEE_COLUMNS])
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -41,8 +41,16 @@ def typed(records: DataFrame) -> DataFrame:
     Adds ``<field>_value`` for id, age, salary, experience_years and ``reject_reason``.
     """
     objs = records.where("is_object")
-    return objs.select("*", *[strict_bigint(F.col(c)).alias(c + "_value") for c in INTEGER_FIELDS],
-                       first_bad_integer().alias("reject_reason"))
+    values = evaluate_once(objs, objs.columns, [strict_bigint(F.col(c)).alias(c + "_value") for c in INTEGER_FIELDS])
+    return values.withColumn("reject_reason", first_failing(INTEGER_FIELDS))
+
+
+def first_failing(fields: list[str]) -> Column:
+    """'bad_<field>' for the first field whose ``<field>_value`` is NULL; NULL when none is."""
+    reason = F.lit(None).cast("string")
+    for name in reversed(fields):
+        reason = F.when(F.col(name + "_value").isNull(), F.lit("bad_" + name)).otherwise(reason)
+    return reason
 
 
 def integer_casts(messages: DataFrame) -> DataFrame:
@@ -64,8 +72,9 @@ def rejects(messages: DataFrame) -> DataFrame:
 
 def rejects_of(p: DataFrame) -> DataFrame:
     """Rejects of already parsed messages (see :func:`parsed`)."""
-    reason = F.when(~F.col("is_object"), F.lit("not_json_object")).otherwise(first_bad_integer())
-    return (p.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    values = evaluate_once(p, p.columns, [strict_bigint(F.col(c)).alias(c + "_value") for c in INTEGER_FIELDS])
+    reason = F.when(~F.col("is_object"), F.lit("not_json_object")).otherwise(first_failing(INTEGER_FIELDS))
+    return (values.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
             .select("partition", "offset", F.col("value_text").alias("raw"), "reject_reason",
                     "msg_timestamp"))
 

@@ -15,8 +15,8 @@ from tidemark.operators.messages import MESSAGE_ORDER
 from tidemark.operators.rowwise import spread
 from tidemark.schema import ATTRIBUTE_COLUMNS
 from tidemark.session import run_folder
-from tidemark.sources.tables import read_table
-from tidemark.sources.topic import read_file_topic_stream
+from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.topic import read_file_topic_stream, read_table_stream
 from tidemark.streaming.keyed_sink import FirstSeenLoader, run_available
 
 TOPIC_TABLE = "topic_messages"
@@ -34,8 +34,7 @@ def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic, read as a stream; a restart on the checkpoint adds nothing."""
     run = run_folder(spark, "message_source")
     for _ in range(2):
-        copy_topic(read_file_topic_stream(spark, data_dir, f"{TOPIC_TABLE}.parquet"),
-                   f"{run}/out", f"{run}/checkpoint")
+        copy_topic(read_table_stream(spark, table_path(data_dir, TOPIC_TABLE)), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
@@ -55,27 +54,27 @@ def first_seen_loader(root: str, base: DataFrame | None = None, collect_metrics:
                            validate_messages, keyed.as_target_rows, base, collect_metrics)
 
 
-def load_topic(spark: SparkSession, topic_folder: str, glob: str, run: str,
+def load_topic(spark: SparkSession, topic_path: str, run: str,
                base: DataFrame | None = None, restarts: int = 1) -> DataFrame:
-    """Stream the topic into a first-seen keyed target; optionally restart on the checkpoint.
+    """Stream the topic table into a first-seen keyed target; optionally restart on the checkpoint.
 
     Batches append their new keys; the target is compacted into one snapshot at the end.
     """
     loader = first_seen_loader(run, base)
     for _ in range(1 + restarts):
-        run_available(read_file_topic_stream(spark, topic_folder, glob), loader, f"{run}/checkpoint")
+        run_available(read_table_stream(spark, topic_path), loader, f"{run}/checkpoint")
     return loader.snapshot(spark, 0)
 
 
 def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen records written per micro-batch into a target that starts empty."""
-    return load_topic(spark, data_dir, f"{TOPIC_TABLE}.parquet", run_folder(spark, "microbatch_sink"))
+    return load_topic(spark, table_path(data_dir, TOPIC_TABLE), run_folder(spark, "microbatch_sink"))
 
 
 def message_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job: first-seen records upserted into the existing keyed target."""
     base = read_table(spark, data_dir, "target_items")
-    return load_topic(spark, data_dir, f"{TOPIC_TABLE}.parquet", run_folder(spark, "message_load_stream"), base)
+    return load_topic(spark, table_path(data_dir, TOPIC_TABLE), run_folder(spark, "message_load_stream"), base)
 
 
 def replay_folder(spark: SparkSession, source_folder: str, run: str, write_wave, waves: list[int]) -> DataFrame:
