@@ -192,3 +192,12 @@ def test_daily_reconciliation(spark, data_dir):
     got = {r.day: [r.source_versions, r.landed_versions, r.published_versions, r.landed_not_in_source,
                    r.published_not_landed] for r in landing_jobs.daily_reconciliation(spark, data_dir).collect()}
     assert got == dict(days)
+
+
+def test_accepted_and_rejected_messages_partition_the_topic(spark, data_dir):
+    from tidemark.operators import messages
+    topic = message_jobs.topic(spark, data_dir)
+    valid = {(r.partition, r.offset) for r in messages.valid_records(topic).select("partition", "offset").collect()}
+    rejected = {(r.partition, r.offset) for r in messages.rejects(topic).select("partition", "offset").collect()}
+    every = {(r.partition, r.offset) for r in topic.select("partition", "offset").collect()}
+    assert not (valid & rejected) and valid | rejected == every
