@@ -42,9 +42,10 @@ class FirstSeenLoader:
 
     ``prepare(batch) -> (valid, rejects, kept)`` validates a micro-batch; ``valid``
     must hold ``key``, the ``order`` columns and ``values``; ``kept`` lists
-    DataFrames persisted for the batch, released when it is done. ``to_target(rows)`` maps the
-    first-seen rows to target rows. ``base`` is the target before the first batch
-    (empty when None). ``metrics`` collects per-batch counts on the driver.
+    DataFrames persisted for the batch, released when it is done.
+    ``to_target(rows)`` maps the first-seen rows to target rows. ``base`` is the
+    target before the first batch (empty when None). ``metrics`` collects
+    per-batch counts on the driver.
     """
 
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
