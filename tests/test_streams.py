@@ -79,3 +79,23 @@ def test_landing_stream_reads_each_file_once(spark, sf0001):
     got = spark.read.parquet(f"{run}/out")
     assert got.count() == got.select("object_key", "record_no").distinct().count()
     assert _rows(got) == _rows(landing_jobs.csv_scan(spark, sf0001))
+
+
+def test_relay_reports_bad_files_and_publishes_the_rest(spark):
+    run = run_folder(spark, "test_relay_report")
+    folder = run[len("file:"):] if run.startswith("file:") else run
+    header = b"id,name,age,gender,department,position,salary,joining_date,experience_years,timestamp\n"
+    # Made-up landing files: one good, one with invalid UTF-8, one whose header lacks fields, one header only.
+    _write_files(f"{folder}/bucket", {
+        "a/good.csv": header + b'7,"Doe, J",30,F,Ops,Lead,100,2020-01-01,3,2025-01-01 00:00:00\n',
+        "a/broken.csv": header + b"8,\xff\xfe,30,F,Ops,Lead,100,2020-01-01,3,2025-01-01 00:00:00\n",
+        "b/short_header.csv": b"id,name\n9,x\n",
+        "b/empty.csv": header,
+    })
+    totals = file_stream.relay_files(spark, f"{run}/bucket", f"{run}/relay")
+    assert sum(t["files"] for t in totals) == 4
+    reports = {r.object_key: r.status for r in spark.read.parquet(f"{run}/relay/reports").collect()}
+    assert reports == {"a/broken.csv": "invalid_utf8", "b/short_header.csv": "bad_header"}
+    msgs = spark.read.parquet(f"{run}/relay/topic").collect()
+    assert [(m.object_key, m.key) for m in msgs] == [("a/good.csv", "7")]
+    assert file_stream.relay_files(spark, f"{run}/bucket", f"{run}/relay") == []

@@ -111,8 +111,12 @@ def scan_csv_objects(bodies: DataFrame, extra: list[str] | None = None) -> DataF
     UTF-8 or whose header lacks an expected name give nothing; records whose field
     count differs from the header's are dropped, but still counted in record_no.
     """
-    recs = exploded_records(split_objects(bodies.select("object_key", "body")))
-    keep = recs.where("field_ok")
+    return records_of(split_objects(bodies.select("object_key", "body")), extra)
+
+
+def records_of(split: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The records of objects already split by :func:`split_objects` (see :func:`scan_csv_objects`)."""
+    keep = exploded_records(split).where("field_ok")
     return keep.select("object_key", "record_no", *bind_by_header(keep, EMPLOYEE_COLUMNS + (extra or [])))
 
 
