@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.keyed import first_per_key, upsert
@@ -44,8 +44,9 @@ class FirstSeenLoader:
     must hold ``key``, the ``order`` columns and ``values``; ``kept`` lists
     DataFrames persisted for the batch, released when it is done.
     ``to_target(rows)`` maps the first-seen rows to target rows. ``base`` is the
-    target before the first batch (empty when None). ``metrics`` collects
-    per-batch counts on the driver.
+    target before the first batch (empty when None). With ``collect_metrics``,
+    ``metrics`` gets each batch's input rows and its emitted rows, the latter
+    observed while they are written.
     """
 
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
@@ -64,15 +65,15 @@ class FirstSeenLoader:
             rejected.write.mode("overwrite").parquet(f"{self.root}/rejects/epoch={epoch}")
         firsts = first_per_key(valid, self.key, self.order, [self.key, *self.values])
         seen = _read_before(spark, f"{self.root}/seen", epoch)
-        new = firsts if seen is None else firsts.join(seen.select(self.key), self.key, "left_anti")
-        self.to_target(new).write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
+        new = self.to_target(firsts if seen is None else firsts.join(seen.select(self.key), self.key, "left_anti"))
+        emitted = Observation(f"emitted_{epoch}")
+        if self.collect_metrics:
+            new = new.observe(emitted, F.count(F.lit(1)).alias("rows"))
+        new.write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
         for df in kept:
             df.unpersist()
         if self.collect_metrics:
-            self.metrics.append({
-                "epoch": epoch, "input_rows": batch.count(),
-                "emitted_rows": spark.read.parquet(f"{self.root}/seen/epoch={epoch}").count(),
-                "target_rows": self.result(spark).count()})
+            self.metrics.append({"epoch": epoch, "input_rows": batch.count(), "emitted_rows": emitted.get["rows"]})
 
     def seen(self, spark: SparkSession) -> DataFrame | None:
         """Rows of every key loaded so far, one per key."""

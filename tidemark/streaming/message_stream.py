@@ -83,15 +83,20 @@ def replay_folder(spark: SparkSession, source_folder: str, run: str, write_wave,
     """Feed ``waves`` in turn into ``source_folder`` and run each to completion on one checkpoint.
 
     ``write_wave(wave, folder)`` appends one wave's messages as new files. Returns
-    one row per run: run, wave, input_rows, emitted_rows, target_rows.
+    one row per run: run, wave, input_rows, emitted_rows (observed as the
+    first-seen rows are written) and target_rows, the target's size afterwards:
+    the target starts empty and only gains keys.
     """
     loader = first_seen_loader(run, collect_metrics=True)
-    out = []
+    out, target_rows = [], 0
     for i, wave in enumerate(waves, start=1):
         write_wave(wave, source_folder)
         before = len(loader.metrics)
-        run_available(read_file_topic_stream(spark, source_folder), loader, f"{run}/checkpoint")
-        ran = loader.metrics[before:]
-        target_rows = ran[-1]["target_rows"] if ran else (out[-1][4] if out else 0)
-        out.append((i, wave, sum(m["input_rows"] for m in ran), sum(m["emitted_rows"] for m in ran), target_rows))
+        q = (read_file_topic_stream(spark, source_folder).writeStream.outputMode("update").foreachBatch(loader)
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+        q.awaitTermination()
+        input_rows = sum(m["input_rows"] for m in loader.metrics[before:])
+        emitted = sum(m["emitted_rows"] for m in loader.metrics[before:])
+        target_rows += emitted
+        out.append((i, wave, input_rows, emitted, target_rows))
     return spark.createDataFrame(out, "run int, wave int, input_rows bigint, emitted_rows bigint, target_rows bigint")
