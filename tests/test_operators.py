@@ -107,3 +107,10 @@ def test_schedule_replay_matches_a_tick_loop(spark):
             expected[tick] = (len(batch), len({r[0] for r in batch}), cursor)
         tick += dt.timedelta(minutes=2)
     assert got == expected
+
+
+def test_cluster_settings_scale_shuffle_partitions_with_input():
+    from tidemark.session import cluster_settings
+    assert cluster_settings(10**9)["spark.sql.shuffle.partitions"] == "200"
+    assert cluster_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 << 20))
+    assert cluster_settings(10**18)["spark.sql.shuffle.partitions"] == "200000"

@@ -44,3 +44,25 @@ def ensure_shared_root(spark: SparkSession, fallback: str) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
+                     max_shuffle_partitions: int = 200_000) -> dict[str, str]:
+    """Spark settings sized for jobs that read about ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``;
+    adaptive execution then merges small ones, splits skewed ones in joins, and
+    switches to broadcast joins when a side turns out small at run time. Scan
+    splits use the same target, so one task's input fits in executor memory.
+    """
+    partitions = max(200, min(max_shuffle_partitions, -(-input_bytes // target_partition_bytes)))
+    target = str(target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": target,
+        "spark.sql.session.timeZone": "UTC",
+    }
