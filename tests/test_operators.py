@@ -112,5 +112,5 @@ def test_schedule_replay_matches_a_tick_loop(spark):
 def test_cluster_settings_scale_shuffle_partitions_with_input():
     from tidemark.session import cluster_settings
     assert cluster_settings(10**9)["spark.sql.shuffle.partitions"] == "200"
-    assert cluster_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 << 20))
+    assert cluster_settings(2**40)["spark.sql.shuffle.partitions"] == "4096"
     assert cluster_settings(10**18)["spark.sql.shuffle.partitions"] == "200000"
