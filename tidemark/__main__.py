@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output folder (try 'list')")
-    builder = SparkSession.builder.appName(f"tidemark-{args.job}")
+    builder = SparkSession.builder.appName(f"tidemark-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
