@@ -68,7 +68,8 @@ def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_new_files(spark: SparkSession, objects_df: DataFrame, ledger_df: DataFrame, root: str) -> DataFrame:
     """Publish every record of unprocessed landing files as a keyed JSON message, then record the files.
 
-    Files are the current CSV objects whose key the ledger lacks. Steps, in order:
+    Files are the current CSV objects whose key the ledger lacks; each is split
+    into records once for both the report and the messages. Steps, in order:
     a report of unreadable files (``reports/``), one message per record keyed by
     the id text (``topic/``), and one ledger row per handled file, records or not
     (``ledger/``), appended only after the messages are written. A failed write
@@ -78,13 +79,13 @@ def relay_new_files(spark: SparkSession, objects_df: DataFrame, ledger_df: DataF
     new = files.unprocessed(objects_df, ledger_df).select("object_key")
     bodies = landing.current_csv_bodies(objects_df).join(new, "object_key", "left_semi")
     stamp = run_folder(spark, "file_relay").rsplit("/", 1)[-1]
-    (files.audit_bodies(bodies.select("object_key", "size", "body"))
-     .where(~F.col("status").isin("ok", "header_only"))
+    split = landing.split_objects(bodies.select("object_key", "size", "body")).persist()
+    (files.audit_split(split).where(~F.col("status").isin("ok", "header_only"))
      .write.mode("overwrite").parquet(f"{root}/reports/run={stamp}"))
-    recs = landing.scan_csv_objects(bodies)
-    msgs = recs.select("object_key", "record_no", F.col("id").alias("key"),
-                       encode_text_record(EMPLOYEE_COLUMNS).alias("value"))
+    msgs = landing.records_of(split).select("object_key", "record_no", F.col("id").alias("key"),
+                                            encode_text_record(EMPLOYEE_COLUMNS).alias("value"))
     msgs.write.mode("overwrite").parquet(f"{root}/topic/run={stamp}")
+    split.unpersist()
     (new.select("object_key", F.localtimestamp().alias("processed_at"))
      .write.mode("append").parquet(f"{root}/ledger"))
     return spark.read.parquet(f"{root}/topic/run={stamp}")
