@@ -42,6 +42,6 @@ def test_no_python_udfs_in_batch_jobs(spark, sf001, mod):
         job = getattr(mod, name)
         if callable(job) and getattr(job, "__module__", "") == mod.__name__ and not name.startswith("_") \
                 and name not in {"source", "cursor_log", "topic", "target", "objects", "ledger", "loaded_rows",
-                                 "relay_new_files", "relay_ledger", "file_relay"}:
+                                 "topic_as_stored", "relay_new_files", "relay_ledger", "file_relay"}:
             p = plan(job(spark, sf001))
             assert "PythonUDF" not in p and "EvalPython" not in p, name

@@ -21,7 +21,7 @@ from tidemark.streaming import message_stream
 
 MODULES = [source_jobs, extract_jobs, landing_jobs, message_jobs, message_stream]
 # Helpers that only read one table; not jobs of their own.
-READERS = {"source", "cursor_log", "topic", "target", "objects", "ledger"}
+READERS = {"source", "cursor_log", "topic", "topic_as_stored", "target", "objects", "ledger"}
 
 
 def jobs() -> dict:

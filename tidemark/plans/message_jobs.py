@@ -15,12 +15,17 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "topic_messages"))
 
 
+def topic_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic table as stored, for jobs that do not parse values; a spread would only add a shuffle."""
+    return read_table(spark, data_dir, "topic_messages")
+
+
 def target(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "target_items")
 
 
 def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decoded(topic(spark, data_dir))
+    return messages.decoded(topic_as_stored(spark, data_dir))
 
 
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def target_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.delivery_counts(topic(spark, data_dir))
+    return audits.delivery_counts(topic_as_stored(spark, data_dir))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.duplicate_values(topic(spark, data_dir))
+    return audits.duplicate_values(topic_as_stored(spark, data_dir))
 
 
 def id_text_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
