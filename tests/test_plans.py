@@ -27,7 +27,8 @@ def test_projection_prunes_columns(spark, sf001):
 
 
 def test_each_message_is_parsed_once(spark, sf001):
-    assert plan(message_jobs.message_rejects(spark, sf001)).count("from_json") == 1
+    from tidemark.operators import messages
+    assert plan(messages.rejects(message_jobs.topic(spark, sf001))).count("from_json") == 1
     assert plan(message_jobs.dedup_first_seen(spark, sf001)).count("from_json") == 1
 
 
@@ -42,6 +43,7 @@ def test_no_python_udfs_in_batch_jobs(spark, sf001, mod):
         job = getattr(mod, name)
         if callable(job) and getattr(job, "__module__", "") == mod.__name__ and not name.startswith("_") \
                 and name not in {"source", "cursor_log", "topic", "target", "objects", "ledger", "loaded_rows",
-                                 "topic_as_stored", "relay_new_files", "relay_ledger", "file_relay"}:
+                                 "topic_as_stored", "relay_new_files", "relay_ledger", "file_relay",
+                                 "message_rejects", "keyed_upsert"}:
             p = plan(job(spark, sf001))
             assert "PythonUDF" not in p and "EvalPython" not in p, name

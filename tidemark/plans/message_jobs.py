@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import audits, keyed, messages, reconcile
 from tidemark.operators.rowwise import spread
+from tidemark.session import run_folder
+from tidemark.sinks import keyed_table
 from tidemark.schema import EMPLOYEE_COLUMNS
 from tidemark.sources.tables import read_table
 
@@ -46,7 +48,10 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.rejects(topic(spark, data_dir)).drop("msg_timestamp")
+    """Messages that cannot load, written to a quarantine table with the raw text and the reason."""
+    folder = f"{run_folder(spark, 'message_rejects')}/quarantine"
+    messages.rejects(topic(spark, data_dir)).drop("msg_timestamp").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def rejects_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +69,15 @@ def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing target with every id's latest valid record applied."""
+    """The existing target with every id's latest valid record applied, written as a new version.
+
+    Each id's winner replaces its row whole; applying the same records again
+    writes the same table.
+    """
     latest = keyed.as_target_rows(keyed.latest_version(messages.valid_records(topic(spark, data_dir))))
-    return keyed.upsert(target(spark, data_dir), latest)
+    root = f"{run_folder(spark, 'keyed_upsert')}/target"
+    keyed_table.write(keyed.upsert(target(spark, data_dir), latest), root, 1)
+    return keyed_table.read(spark, root)
 
 
 def last_version_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
