@@ -99,3 +99,12 @@ def test_relay_reports_bad_files_and_publishes_the_rest(spark):
     msgs = spark.read.parquet(f"{run}/relay/topic").collect()
     assert [(m.object_key, m.key) for m in msgs] == [("a/good.csv", "7")]
     assert file_stream.relay_files(spark, f"{run}/bucket", f"{run}/relay") == []
+
+
+def test_load_of_an_empty_topic_gives_an_empty_target(spark, sf0001):
+    run = run_folder(spark, "test_empty_topic")
+    read_table(spark, sf0001, "topic_messages").limit(0).write.parquet(f"{run}/topic.parquet")
+    out = message_stream.load_topic(spark, f"{run}/topic.parquet", f"{run}/load")
+    assert out.count() == 0
+    assert out.columns == ["id", "name", "age", "gender", "department", "position", "salary",
+                           "joining_date", "experience_years"]

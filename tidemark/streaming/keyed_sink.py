@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.keyed import first_per_key, upsert
 from tidemark.sinks import keyed_table
@@ -44,7 +45,8 @@ class FirstSeenLoader:
     must hold ``key``, the ``order`` columns and ``values``; ``kept`` lists
     DataFrames persisted for the batch, released when it is done.
     ``to_target(rows)`` maps the first-seen rows to target rows. ``base`` is the
-    target before the first batch (empty when None). With ``collect_metrics``,
+    target before the first batch (empty when None), and ``schema`` the target's
+    layout, used when nothing at all was loaded. With ``collect_metrics``,
     ``metrics`` gets each batch's input rows and its emitted rows, the latter
     observed while they are written.
     """
@@ -52,8 +54,10 @@ class FirstSeenLoader:
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
                  prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None, list[DataFrame]]],
                  to_target: Callable[[DataFrame], DataFrame],
-                 base: DataFrame | None = None, collect_metrics: bool = False):
+                 base: DataFrame | None = None, collect_metrics: bool = False,
+                 schema: StructType | None = None):
         self.root, self.key, self.order, self.values = root, key, order, values
+        self.schema = schema
         self.prepare, self.to_target, self.base = prepare, to_target, base
         self.collect_metrics = collect_metrics
         self.metrics: list[dict] = []
@@ -89,8 +93,14 @@ class FirstSeenLoader:
         return upsert(self.base, seen, self.key)
 
     def snapshot(self, spark: SparkSession, version: int) -> DataFrame:
-        """Write the current target as one compacted snapshot and return it."""
-        keyed_table.write(self.result(spark), f"{self.root}/target", version)
+        """Write the current target as one compacted snapshot and return it.
+
+        With no batch and no base, the snapshot is an empty table of ``schema``.
+        """
+        current = self.result(spark)
+        if current is None:
+            current = spark.createDataFrame([], self.schema)
+        keyed_table.write(current, f"{self.root}/target", version)
         return keyed_table.read(spark, f"{self.root}/target")
 
 

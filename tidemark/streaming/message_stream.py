@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import keyed, messages
 from tidemark.operators.messages import MESSAGE_ORDER
 from tidemark.operators.rowwise import spread
-from tidemark.schema import ATTRIBUTE_COLUMNS
+from tidemark.schema import ATTRIBUTE_COLUMNS, TARGET_SCHEMA
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.topic import read_file_topic_stream, read_table_stream
@@ -53,7 +53,7 @@ def validate_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[Data
 def first_seen_loader(root: str, base: DataFrame | None = None, collect_metrics: bool = False) -> FirstSeenLoader:
     """A first-seen load of employee records in message order into a keyed target."""
     return FirstSeenLoader(root, "id", MESSAGE_ORDER, [c for c in ATTRIBUTE_COLUMNS if c != "id"],
-                           validate_messages, keyed.as_target_rows, base, collect_metrics)
+                           validate_messages, keyed.as_target_rows, base, collect_metrics, TARGET_SCHEMA)
 
 
 def load_topic(spark: SparkSession, topic_path: str, run: str,
