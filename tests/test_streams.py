@@ -108,3 +108,16 @@ def test_load_of_an_empty_topic_gives_an_empty_target(spark, sf0001):
     assert out.count() == 0
     assert out.columns == ["id", "name", "age", "gender", "department", "position", "salary",
                            "joining_date", "experience_years"]
+
+
+def test_topic_copy_reports_delivery_totals(spark, sf0001):
+    from tidemark.sources.tables import table_path
+    from tidemark.sources.topic import read_table_stream
+    run = run_folder(spark, "test_copy_totals")
+    path = table_path(sf0001, "topic_messages")
+    totals = message_stream.copy_topic(read_table_stream(spark, path), f"{run}/out", f"{run}/checkpoint")
+    topic = read_table(spark, sf0001, "topic_messages")
+    assert sum(t["messages"] for t in totals) == topic.count()
+    assert sum(t["null_values"] for t in totals) == topic.where("value IS NULL OR length(value) = 0").count()
+    again = message_stream.copy_topic(read_table_stream(spark, path), f"{run}/out", f"{run}/checkpoint")
+    assert again == [] and spark.read.parquet(f"{run}/out").count() == topic.count()

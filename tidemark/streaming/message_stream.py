@@ -9,6 +9,7 @@ output as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import keyed, messages
 from tidemark.operators.messages import MESSAGE_ORDER
@@ -23,11 +24,21 @@ TOPIC_TABLE = "topic_messages"
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def copy_topic(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Append every message to a Parquet folder; the file sink's log makes it exactly once."""
-    q = (stream.select(*MESSAGE_COLUMNS).writeStream.format("parquet")
+def copy_topic(stream: DataFrame, output: str, checkpoint: str) -> list[dict]:
+    """Append every message to a Parquet folder; the file sink's log makes it exactly once.
+
+    Returns each micro-batch's delivery totals (messages, and values that are NULL
+    or empty), observed on the stream and read from the query's progress.
+    """
+    value = F.col("value")
+    counted = stream.select(*MESSAGE_COLUMNS).observe(
+        "delivered", F.count(F.lit(1)).alias("messages"),
+        F.count_if(value.isNull() | (F.length(value) == 0)).alias("null_values"))
+    q = (counted.writeStream.format("parquet")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
     q.awaitTermination()
+    return [{"batch": p["batchId"], **p["observedMetrics"]["delivered"].asDict()}
+            for p in q.recentProgress if "delivered" in (p.get("observedMetrics") or {})]
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
