@@ -114,3 +114,20 @@ def test_cluster_settings_scale_shuffle_partitions_with_input():
     assert cluster_settings(10**9)["spark.sql.shuffle.partitions"] == "200"
     assert cluster_settings(2**40)["spark.sql.shuffle.partitions"] == "4096"
     assert cluster_settings(10**18)["spark.sql.shuffle.partitions"] == "200000"
+
+
+def test_reexports_after_a_rewind_in_history_and_for_the_next_run(spark):
+    base = dt.datetime(2025, 1, 1)
+    rows = [(i, base + dt.timedelta(hours=i)) for i in range(1, 21)]
+    df = spark.createDataFrame(rows, "id bigint, timestamp timestamp_ntz")
+    h = lambda n: base + dt.timedelta(hours=n)
+    # Runs: up to hour 10, rewound to hour 4, then on to hour 12, then rewound to hour 6.
+    runs = spark.createDataFrame([
+        (1, h(10) + dt.timedelta(minutes=1), dt.datetime(1970, 1, 1), h(10)),
+        (2, h(11), h(10), h(4)),
+        (3, h(13), h(4), h(12)),
+    ], "run_id bigint, saved_at timestamp_ntz, range_start timestamp_ntz, range_end timestamp_ntz")
+    got = {r.run_id: (r.reexport_from, r.reexport_to, r.reexported_rows)
+           for r in extract.reexports(df, runs, next_cursor=h(6)).collect()}
+    # Run 3 sends hours 5..10 again; the next run (from hour 6) sends hours 7..12 again.
+    assert got == {3: (h(4), h(10), 6), None: (h(6), h(12), 6)}
