@@ -281,6 +281,12 @@ WHERE EXISTS (SELECT 1 FROM ranges p
 GROUP BY run_id, range_start, least(range_end, covered)
 """
 
+LATE_COMMIT_DETECTION_SQL = "WITH " + RUN_RANGES_CTE + r"""
+SELECT r.run_id, r.saved_at, e.id, e.timestamp,
+       (SELECT count(*) FROM employee_data x WHERE x.timestamp = e.timestamp) - 1 AS other_rows
+FROM ranges r JOIN employee_data e ON e.timestamp = r.range_end
+"""
+
 UNCAPTURABLE_ROWS_SQL = r"""
 SELECT *, CASE WHEN timestamp IS NULL THEN 'null_timestamp' ELSE 'at_or_before_default' END AS reason
 FROM employee_data WHERE timestamp IS NULL OR timestamp <= TIMESTAMP '1970-01-01 00:00:00'
