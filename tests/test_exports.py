@@ -107,3 +107,24 @@ def test_put_items_writes_every_row_once(spark, tmp_path):
     written = [item for p in glob.glob(os.path.join(folder, "*.json")) for item in json.load(open(p))]
     assert sorted(i["id"] for i in written) == list(range(103))
     assert all(len(json.load(open(p))) <= 10 for p in glob.glob(os.path.join(folder, "*.json")))
+
+
+def test_repeated_label_replaces_the_earlier_folder(spark):
+    base = dt.datetime(2025, 1, 1)
+    rows = [(i, None, None, None, None, None, None, None, None, base + dt.timedelta(hours=i)) for i in range(1, 11)]
+    source = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
+    text = lambda h: (base + dt.timedelta(hours=h)).strftime("%Y-%m-%d %H:%M:%S")
+    # Runs 1 and 2 start at the default cursor; run 2 rewinds before run 3 starts from the same label.
+    history = spark.createDataFrame([
+        (1, "employee_data", text(4), base + dt.timedelta(hours=4, minutes=1)),
+        (2, "employee_data", text(8), base + dt.timedelta(hours=8, minutes=1)),
+        (3, "employee_data", text(4), base + dt.timedelta(hours=9)),
+        (4, "employee_data", text(6), base + dt.timedelta(hours=9, minutes=1)),
+    ], "run_id bigint, table_name string, cursor_text string, saved_at timestamp_ntz")
+    root = f"{run_folder(spark, 'test_labels')}/landing"
+    got = {r.label: (r.run_id, r.rows) for r in extract_jobs.export_labelled(spark, source, history, root).collect()}
+    label = lambda h: (base + dt.timedelta(hours=h)).strftime("%Y-%m-%d_%H-%M-%S-000000")
+    # Run 4 starts at hour 4 like run 2 did, so its rows (hours 5-6) replace run 2's (hours 5-8).
+    assert got == {"1970-01-01_00-00-00-000000": (1, 4), label(4): (4, 2)}
+    folders = sorted(f for f in os.listdir(_local(root)) if f.startswith("label="))
+    assert folders == ["label=1970-01-01_00-00-00-000000", f"label={label(4)}"]

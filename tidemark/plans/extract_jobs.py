@@ -80,14 +80,14 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_batches.read_batch(spark, folder, EMPLOYEE_SCHEMA)
 
 
-def labelled_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_labelled(spark: SparkSession, source: DataFrame, history: DataFrame, root: str) -> DataFrame:
     """Each run's rows in a folder named by its starting cursor; a repeated label replaces.
 
     Replaying runs in order leaves, per label, the rows of the last run with that
     label that had any rows. That final state is written in one partitioned job
     with dynamic partition overwrite, which replaces each label folder whole.
+    Returns one row per label: label, run_id whose rows remain, rows read back.
     """
-    source, history = _inputs(spark, data_dir)
     ranges = cursors.run_ranges(history)
     label = F.date_format("range_start", "yyyy-MM-dd_HH-mm-ss-SSSSSS")
     counted = extract.rows_by_run(source, ranges).where(F.col("rows") > 0).join(
@@ -98,7 +98,6 @@ def labelled_export(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = ranges.join(winners.select("run_id"), "run_id")
     rows = (extract.rows_in_ranges(source, chosen).join(winners, "run_id")
             .select(*EMPLOYEE_COLUMNS, "label"))
-    root = f"{run_folder(spark, 'labelled_export')}/landing"
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("label")
      .options(**csv_batches.WRITE_OPTIONS).csv(root))
     labelled = T.StructType(EMPLOYEE_SCHEMA.fields + [T.StructField("label", T.StringType())])
@@ -108,6 +107,12 @@ def labelled_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.join(counts, "label").select("label", "run_id", "rows")
 
 
+def labelled_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract run's rows exported to a folder labelled by its starting cursor."""
+    source, history = _inputs(spark, data_dir)
+    return export_labelled(spark, source, history, f"{run_folder(spark, 'labelled_export')}/landing")
+
+
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows past the saved cursor published as keyed JSON messages, read back as text."""
     source, history = _inputs(spark, data_dir)
