@@ -140,3 +140,15 @@ def decode(ids: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Co
     vocabulary = tuple(tokens)
     text = F.arrow_udf(lambda rows: codec(vocabulary, pattern).decode(rows).cast(pa.binary()), "binary")
     return text(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` as ``encode`` gives them and ``decoded``, the bytes that ``decode`` makes of them, in one pass."""
+    vocabulary = tuple(tokens)
+
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec(vocabulary, pattern)
+        ids = own.encode(texts)
+        return pa.StructArray.from_arrays([ids, own.decode(ids).cast(pa.binary())], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids array<int>, decoded binary")(F.coalesce(text, F.lit("")))
