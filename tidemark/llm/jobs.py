@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, labelled, minhash_dedup, quality_ranking, token_files, toxicity, web_archive
+from tidemark.llm import byte_bpe, labelled, minhash_dedup, quality_ranking, sharding, token_files, toxicity, web_archive
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_labels(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into eight shards of nearly equal bytes, equal texts together."""
+    return sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -24,6 +24,8 @@ from tidemark.llm.word_cache import slices
 BEGINNINGS = (4, 5, 6)
 #: Documents that a model is fitted on, and words and beginnings that it may use.
 CONFIRMED, UNLABELLED, MARKS = 2000, 6000, 1000
+#: The part of the unlabelled texts with a mark that must be toxic, for the mark to be used.
+MOST = 0.6
 #: The score from which a document counts as toxic.
 TOXIC = 0.5
 
@@ -67,8 +69,11 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def choose_marks(sample: DataFrame) -> np.ndarray:
-    """The marks whose share among confirmed texts most exceeds that among unlabelled ones, in standard errors."""
+def choose_marks(sample: DataFrame, prior: float) -> np.ndarray:
+    """The marks whose share among confirmed texts most exceeds that among unlabelled ones, in standard errors.
+
+    Of the unlabelled texts with a mark, the toxic ones expected among them must be most.
+    """
     def distinct_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             confirmed = batch.column("confirmed").to_numpy(zero_copy_only=False)
@@ -87,19 +92,21 @@ def choose_marks(sample: DataFrame) -> np.ndarray:
     counts = sample.mapInArrow(distinct_marks, "mark long, confirmed long, unlabelled long").groupBy("mark").agg(
         F.sum("confirmed").alias("c"), F.sum("unlabelled").alias("n")).where("c >= 2")
     share, rest = F.col("c") / max(1, totals.p), (F.col("n") + 1) / (totals.u + 1)
-    best = counts.withColumn("excess", (share - rest) / F.sqrt(rest / max(1, totals.p))).where("excess > 3")
+    best = counts.withColumn("excess", (share - rest) / F.sqrt(rest / max(1, totals.p))).where((F.col("excess") > 3) & (prior * share >= MOST * F.col("n") / max(1, totals.u)))
     rows = best.orderBy(F.desc("excess"), "mark").limit(MARKS).select("mark").collect()
     return np.sort(np.array([r.mark for r in rows], np.int64).view(np.uint64))
 
 
-def fit_weights(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
-                decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_weights(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05,
+                least: float = 3e-4) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic classifier under the non-negative risk estimate.
 
     The risk is ``prior`` times the confirmed texts' loss as toxic, plus the unlabelled
     texts' loss as clean less ``prior`` times the confirmed texts' loss as clean. Where
     that difference is negative, the model has begun to learn the unlabelled texts by
-    heart, and the step goes against it instead.
+    heart, and the step goes against it instead. No weight is below zero, and a mark
+    that would lower the risk by less than ``least`` for each unit of weight gets none:
+    words that only share texts with insults explain nothing more.
     """
     positive, unlabelled = x[confirmed], x[~confirmed]
     w, b = np.zeros(x.shape[1]), np.log(prior / (1 - prior))
@@ -111,10 +118,10 @@ def fit_weights(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int =
         as_clean = np.append(u @ unlabelled, u.sum()) / len(u) - prior * np.append(p @ positive, p.sum()) / len(p)
         as_toxic = prior * np.append((p - 1) @ positive, (p - 1).sum()) / len(p)
         slope = as_toxic + as_clean if clean >= 0 else -as_clean
-        slope[:-1] += decay * w
+        slope[:-1] += least
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
         move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-        w, b = w - move[:-1], b - move[-1]
+        w, b = np.maximum(0, w - move[:-1]), b - move[-1]
     return w, float(b)
 
 
@@ -127,8 +134,8 @@ def fit(docs: DataFrame, confirmed: DataFrame, prior: float) -> Model:
     ids = (sample_ids(confirmed.select("doc_id"), CONFIRMED).withColumn("confirmed", F.lit(True))
            .union(sample_ids(docs.select("doc_id"), UNLABELLED).withColumn("confirmed", F.lit(False))))
     sample = texts_of(docs, ids).cache()
-    known = choose_marks(sample)
     prior = min(max(prior, 1e-3), 0.5)
+    known = choose_marks(sample, prior)
     if not len(known):
         sample.unpersist()
         return Model(known, np.zeros(0), float(np.log(prior / (2 - prior))))
