@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, labelled, minhash_dedup, quality_ranking, sharding, token_files, toxicity, web_archive
+from tidemark.llm import (byte_bpe, decontamination, labelled, license_scan, minhash_dedup, quality_ranking, sharding,
+                          token_files, toxicity, vector_dedup, web_archive)
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -81,3 +82,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into eight shards of nearly equal bytes, equal texts together."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label whose cosine is at least 0.93, and keep the first of each group."""
+    groups = vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.licensed(documents(spark, data_dir))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold benchmark passages, whole or slightly edited."""
+    return decontamination.contaminated(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
