@@ -5,7 +5,7 @@ at least ``percent`` in a hundred. Equal sets are found by fingerprint and stand
 Distinct sets that share a band are candidates: each is first compared with the smallest
 id of the band, which joins up most groups with one comparison a member. Only where a
 band still holds several groups are members of different groups compared with each
-other, by signature in blocks, and the close ones verified. No link is lost to a group's
+other in blocks, by signature and, where that comes close, by their full sets. No link is lost to a group's
 size, and no group's pairs are listed.
 """
 
@@ -85,32 +85,65 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.where(close("set_a", "set_b")).select("a", "b").distinct()
 
 
-def close_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in one band whose signatures come close.
-
-    ``members`` has ``key``, ``id``, ``component_id`` and ``signature``. A large band is
-    dealt into blocks, and every two blocks meet in a task of their own.
-    """
+def meetings(members: DataFrame) -> DataFrame:
+    """``members`` of bands (``key``, ``id``) with ``meet``: a large band is dealt into blocks, and every two of them meet."""
     sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, "block").alias("low"), F.greatest(other, "block").alias("high")))
-    meeting = dealt.select("*", F.explode(others).alias("meet"))
+    return dealt.select(*members.columns, F.explode(others).alias("meet"))
+
+
+def read_members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, groups and signatures of the members that meet."""
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8)
+    return table["id"].to_numpy(), table["component_id"].to_numpy(), signatures.reshape(len(table), -1)
+
+
+def members_near_others(members: DataFrame, percent: int) -> DataFrame:
+    """The members (``key``, ``id``) whose signature comes close to one of another group in their band."""
+    least = percent / 100 - MARGIN
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups, signatures = read_members(table)
+        near = np.zeros(len(ids), bool)
+        for i in range(len(ids) - 1):
+            close = ((signatures[i + 1:] == signatures[i]).mean(axis=1) >= least) & (groups[i + 1:] != groups[i])
+            near[i] |= close.any()
+            near[i + 1:] |= close
+        return pa.table({"key": table["key"].filter(pa.array(near)), "id": ids[near]})
+
+    return meetings(members).groupBy("key", "meet").applyInArrow(compare, "key long, id long").distinct()
+
+
+def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join up the groups in each band; ``members`` also has the full ``shingles``.
+
+    Groups already joined in a band are not compared again, so a band gives fewer links
+    than it has members.
+    """
     least = percent / 100 - MARGIN
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, groups = table["id"].to_numpy(), table["component_id"].to_numpy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        found = []
+        ids, groups, signatures = read_members(table)
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        groups, found = groups.copy(), []
         for i in range(len(ids) - 1):
-            agree = (signatures[i + 1:] == signatures[i]).mean(axis=1)
-            near = ids[i + 1:][(agree >= least) & (groups[i + 1:] != groups[i])]
-            found.append(np.stack((np.minimum(near, ids[i]), np.maximum(near, ids[i]))))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            close = np.flatnonzero(((signatures[i + 1:] == signatures[i]).mean(axis=1) >= least) & (groups[i + 1:] != groups[i])) + i + 1
+            if not len(close):
+                continue
+            sizes = np.array([len(sets[j]) for j in close])
+            flat = np.concatenate([sets[j] for j in close])
+            at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
+            shared = np.add.reduceat(sets[i][at] == flat, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for j in close[100 * shared >= percent * (sizes + len(sets[i]) - shared)]:
+                if groups[j] != groups[i]:
+                    found.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    return (meeting.select("key", "meet", "id", "component_id", "signature")
-            .groupBy("key", "meet").applyInArrow(compare, "a long, b long").distinct())
+    return meetings(members).groupBy("key", "meet").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80,
@@ -143,8 +176,9 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80,
     grouped = members.join(connected_components(links), "id", "left").select(
         "key", "id", F.coalesce("component_id", "id").alias("component_id"))
     torn = grouped.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    apart = grouped.join(torn, "key", "left_semi").join(distinct.select("id", "signature"), "id")
-    more = verified(close_pairs(apart, percent), sets, percent)
+    apart = saved(grouped.join(torn, "key", "left_semi").join(distinct.select("id", "signature"), "id"), f"{folder}/apart")
+    near = apart.join(members_near_others(apart, percent), ["key", "id"]).join(sets, "id")
+    more = links_between_groups(near, percent)
 
     found = connected_components(links.union(more).union(copies.select("id", "first")))
     return (described.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
