@@ -128,3 +128,26 @@ def test_repeated_label_replaces_the_earlier_folder(spark):
     assert got == {"1970-01-01_00-00-00-000000": (1, 4), label(4): (4, 2)}
     folders = sorted(f for f in os.listdir(_local(root)) if f.startswith("label="))
     assert folders == ["label=1970-01-01_00-00-00-000000", f"label={label(4)}"]
+
+
+def test_messages_of_one_id_lie_in_one_partition_in_time_order(spark, sf001):
+    rows = source_jobs.source(spark, sf001).where("timestamp IS NOT NULL").limit(3000)
+    from tidemark.functions.records import encode_record
+    from tidemark.sinks import messages
+    folder = f"{run_folder(spark, 'test_order')}/topic"
+    messages.publish_to_folder(messages.keyed(rows, F.col("id").cast("string"), encode_record(rows), F.col("timestamp")), folder)
+    seen, partition = {}, {}
+    for path in sorted(glob.glob(f"{_local(folder)}/partition=*/*.parquet"), key=lambda p: (p.split("partition=")[1][0], os.path.basename(p))):
+        for m in spark.read.parquet(path).selectExpr("string(key) k", "string(value) v").collect():
+            at = json.loads(m.v)["timestamp"].ljust(26, " ")
+            assert seen.get(m.k, "") <= at and partition.setdefault(m.k, path.split("partition=")[1][0]) == path.split("partition=")[1][0]
+            seen[m.k] = at
+    assert len(seen) == rows.select("id").distinct().count()
+
+
+def test_publishing_nothing_gives_an_empty_topic(spark, sf001):
+    from tidemark.sinks import messages
+    rows = source_jobs.source(spark, sf001).where("false")
+    folder = f"{run_folder(spark, 'test_nothing')}/topic"
+    messages.publish_to_folder(messages.keyed(rows, F.col("id").cast("string"), F.lit("{}"), F.col("timestamp")), folder)
+    assert messages.read_folder(spark, folder).count() == 0

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import csvtext
 from tidemark.functions.parsing import (
-    parse_cursor, parse_record_timestamp, strict_bigint, strict_date, timestamp_text, whole_number_bigint,
+    parse_cursor, parse_record_timestamp, strict_bigint, strict_date, timestamp_text, truncate_to, whole_number_bigint,
 )
-from tidemark.functions.records import members
+from tidemark.functions.records import members, record, record_is_object
 
 
 def one_column(spark, values, expr, kind="string"):
@@ -55,6 +55,25 @@ def test_json_members(spark):
     assert got[3:] == [None, None, None, None]
 
 
+def test_malformed_json_is_no_object(spark):
+    # Made-up message values that a lenient reader takes for objects.
+    values = ["{'id':'1'}", '{"id":"1"} x', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}', '{"id": NaN}', "[1]", "1", ' {"id":"1"} ']
+    assert one_column(spark, values, lambda v: record_is_object(record(v))) == [False] * 7 + [True]
+    assert one_column(spark, values, members) == [None] * 7 + [{"id": "1"}]
+
+
+def test_timestamp_text_ignores_the_session_zone(spark):
+    skipped = dt.datetime(2025, 3, 9, 2, 30)  # an hour that New York's clocks leave out
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS v")
+        assert df.select(timestamp_text(F.col("v"))).first()[0] == str(skipped)
+        assert df.select(truncate_to(F.col("v")).cast("string")).first()[0] == "2025-03-09 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_csv_split_odd_records(spark):
     # Made-up CSV text: quoted commas, doubled quotes, a line break inside a field, CRLF, empty fields.
     text = 'a,b,c\r\n"x, y","say ""hi""","two\nlines"\r\n,"",z\n"last",1,2'

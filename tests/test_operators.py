@@ -113,7 +113,7 @@ def test_cluster_settings_scale_shuffle_partitions_with_input():
     from tidemark.session import cluster_settings
     assert cluster_settings(10**9)["spark.sql.shuffle.partitions"] == "200"
     assert cluster_settings(2**40)["spark.sql.shuffle.partitions"] == "4096"
-    assert cluster_settings(10**18)["spark.sql.shuffle.partitions"] == "200000"
+    assert cluster_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == "409600"
 
 
 def test_reexports_after_a_rewind_in_history_and_for_the_next_run(spark):

@@ -121,3 +121,29 @@ def test_topic_copy_reports_delivery_totals(spark, sf0001):
     assert sum(t["null_values"] for t in totals) == topic.where("value IS NULL OR length(value) = 0").count()
     again = message_stream.copy_topic(read_table_stream(spark, path), f"{run}/out", f"{run}/checkpoint")
     assert again == [] and spark.read.parquet(f"{run}/out").count() == topic.count()
+
+
+def test_files_with_old_dates_are_read_after_a_restart(spark, tmp_path):
+    # Made-up landing files; the second is dated 30 days before the first.
+    from tidemark.schema import EMPLOYEE_COLUMNS
+    body = ",".join(EMPLOYEE_COLUMNS) + "\n" + "1,a,,,,,,,,\n"
+    folder, run = str(tmp_path / "in"), run_folder(spark, "test_old_files")
+    os.makedirs(folder)
+    for name, age in (("new.csv", 0), ("old.csv", 30 * 86400)):
+        path = os.path.join(folder, name)
+        with open(path, "w") as f:
+            f.write(body)
+        then = os.path.getmtime(path) - age
+        os.utime(path, (then, then))
+        file_stream.stream_records(spark, folder, f"{run}/out", f"{run}/checkpoint")
+    assert {r.object_key for r in spark.read.parquet(f"{run}/out").collect()} == {"new.csv", "old.csv"}
+
+
+def test_the_earliest_message_wins_in_any_batch_order(spark, sf0001):
+    topic = read_table(spark, sf0001, "topic_messages")
+    loader = message_stream.first_seen_loader(run_folder(spark, "test_newest_first"))
+    cuts = topic.select(F.percentile_approx("timestamp", [0.3, 0.6])).first()[0]
+    late, early = F.col("timestamp") > cuts[1], F.col("timestamp") <= cuts[0]
+    for epoch, part in enumerate((late, ~late & ~early, early)):
+        loader(topic.where(part), epoch)
+    assert _rows(loader.result(spark)) == _rows(keyed.as_target_rows(message_jobs.dedup_first_seen(spark, sf0001)))

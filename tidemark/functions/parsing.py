@@ -69,9 +69,9 @@ def date_text(d: Column) -> Column:
 
 def timestamp_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``, plus six fraction digits when not zero."""
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", F.date_format(ts, "yyyy-MM-dd HH:mm:ss")) \
-            .otherwise(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    text = ts.cast("timestamp_ntz").cast("string")  # not date_format, which goes through the session's time zone
+    whole = F.substring_index(text, ".", 1)
+    return F.when(text == whole, text).otherwise(F.concat(whole, F.lit("."), F.rpad(F.substring_index(text, ".", -1), 6, "0")))
 
 
 def value_text(c: Column, data_type: str) -> Column:
@@ -86,14 +86,15 @@ def value_text(c: Column, data_type: str) -> Column:
 
 
 def micros_since_epoch(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, whatever the session's time zone."""
+    seconds = F.unix_date(ts.cast("date")).cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
 
 
 def epoch_plus_micros(micros: Column) -> Column:
     """The zone-less timestamp ``micros`` after 1970-01-01 00:00:00."""
-    return F.timestamp_add("MICROSECOND", micros,
-                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 HOUR_MICROS = 3_600_000_000

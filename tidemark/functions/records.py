@@ -27,32 +27,39 @@ def members(text: Column) -> Column:
     empty map. String members give their decoded text, JSON null gives NULL, and
     numbers, arrays and objects give their JSON text. Names match exactly.
     """
-    return F.from_json(text, "map<string,string>")
+    both = F.from_json(between_marks(text), "array<map<string,string>>", STRICT)
+    whole = (F.size(both) == 2) & (F.element_at(F.get(both, F.lit(1)), END) == "1")
+    return F.when(whole, F.get(both, F.lit(0)))
 
 
-def field(members_map: Column, name: str) -> Column:
-    return members_map.getItem(name)
+# Spark's JSON reader stops after the first value of a text and takes more than JSON allows.
+# Values are therefore parsed as the first of two elements, the second a mark of the end.
+END = "_tidemark_end"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+RECORD_PARSE_SCHEMA = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(END, T.StringType())]))
 
 
-# A column that takes the raw text of values that do not parse as an object.
-NOT_AN_OBJECT = "_tidemark_not_an_object"
-RECORD_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(NOT_AN_OBJECT, T.StringType())])
+def between_marks(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]'))
 
 
 def record(text: Column) -> Column:
-    """The ten record fields as a struct of text, in one parse of the value.
+    """The ten record fields as text, in one parse of the value; read them with :func:`record_field`.
 
-    NULL for NULL or empty text. Text that is malformed or not an object (an array,
-    a string, a number) lands in the ``NOT_AN_OBJECT`` field instead. Fields bind
-    by exact name; string members give their decoded text, JSON null gives NULL.
+    Fields bind by exact name; string members give their decoded text, JSON null gives NULL.
     """
-    return F.from_json(text, RECORD_PARSE_SCHEMA, {"columnNameOfCorruptRecord": NOT_AN_OBJECT,
-                                                   "mode": "PERMISSIVE"})
+    return F.from_json(between_marks(text), RECORD_PARSE_SCHEMA, STRICT)
+
+
+def record_field(parsed_record: Column, name: str) -> Column:
+    return F.get(parsed_record, F.lit(0)).getField(name)
 
 
 def record_is_object(parsed_record: Column) -> Column:
-    """True when :func:`record` found one JSON object."""
-    return parsed_record.isNotNull() & parsed_record.getField(NOT_AN_OBJECT).isNull()
+    """True when :func:`record` found one well-formed JSON object and nothing else."""
+    whole = (F.size(parsed_record) == 2) & F.get(parsed_record, F.lit(0)).isNotNull() & \
+        (F.get(parsed_record, F.lit(1)).getField(END) == "1")
+    return F.coalesce(whole, F.lit(False))
 
 
 def encode_record(df: DataFrame) -> Column:

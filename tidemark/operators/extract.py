@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import epoch_plus_micros, micros_since_epoch
 from tidemark.operators.cursor import default_cursor, ntz_literal
-from tidemark.operators.sizing import broadcast_if_small
 
 CURSOR_COLUMN = "timestamp"
 
@@ -45,20 +44,19 @@ def uncapturable(df: DataFrame, column: str = CURSOR_COLUMN) -> DataFrame:
         "reason", F.when(ts.isNull(), F.lit("null_timestamp")).otherwise(F.lit("at_or_before_default")))
 
 
-def rows_in_ranges(df: DataFrame, ranges: DataFrame, column: str = CURSOR_COLUMN,
-                   max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def rows_in_ranges(df: DataFrame, ranges: DataFrame, column: str = CURSOR_COLUMN) -> DataFrame:
     """Rows of ``df`` paired with every range (range_start, range_end] that covers them.
 
     Ranges may overlap after a rewind, so this is a range join. Each range is cut
     into the calendar days it touches; rows join those day pieces on the day (an
-    equi-join) and then check the exact bounds. The day table is broadcast only
-    after its size is checked. Adds ``run_id``, ``range_start`` and ``range_end``.
+    equi-join) and then check the exact bounds. Spark picks the
+    kind of join by the size of the day table. Adds ``run_id``, ``range_start`` and ``range_end``.
     """
     spans = (ranges.where(F.col("range_end") > F.col("range_start"))
              .select("run_id", "range_start", "range_end",
                      F.explode(F.sequence(F.to_date("range_start"), F.to_date("range_end"))).alias("_day")))
     rows = df.where(F.col(column).isNotNull()).withColumn("_day", F.to_date(column))
-    return (rows.join(broadcast_if_small(spans, max_broadcast_rows), "_day")
+    return (rows.join(spans, "_day")
             .where((F.col(column) > F.col("range_start")) & (F.col(column) <= F.col("range_end")))
             .drop("_day"))
 
@@ -122,24 +120,23 @@ def reexports(df: DataFrame, runs: DataFrame, next_cursor: dt.datetime | None =
                     F.col("rows").alias("reexported_rows"), "distinct_ids"))
 
 
-def rows_at_saved_cursors(df: DataFrame, runs: DataFrame, column: str = CURSOR_COLUMN,
-                          max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Rows whose timestamp equals a saved cursor: the rows a strict cursor loses when committed late.
+def late_commits(commits: DataFrame, runs: DataFrame, column: str = CURSOR_COLUMN) -> DataFrame:
+    """Committed rows that every extract run missed, because they became visible too late.
 
-    A run saves the largest timestamp it exported. Rows that share that instant but
-    commit after the run are never exported, since later runs ask for
-    ``timestamp > cursor``. Commit times are not in the table, so this lists every
-    row at a saved cursor instant, with the run and how crowded the instant is;
-    ``other_rows`` > 0 marks instants where such a loss can hide behind an exported
-    row. The saved cursors are broadcast after a size check.
+    A run exports the rows of its range that are committed by the time it saves its
+    cursor. A row whose timestamp lies in the range of a run, or of several after a
+    rewind, but which was committed after all of them had saved, is never exported.
+    ``run_id`` and ``saved_at`` name the last run that could have taken it, and
+    ``late_by`` is the seconds from then to the commit. ``commits`` has ``log_position``
+    and ``committed_at`` beside the source's columns.
     """
-    cursors = runs.select("run_id", "saved_at", F.col("range_end").alias("_at"))
-    hits = df.join(broadcast_if_small(cursors, max_broadcast_rows), F.col(column) == F.col("_at"))
-    per_instant = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_at")) \
-                    .agg(F.count(F.lit(1)).alias("_n"))
-    return (hits.join(per_instant, "_at")
-            .select("run_id", "saved_at", "id", F.col(column).alias("timestamp"),
-                    (F.col("_n") - 1).alias("other_rows")))
+    saved = runs.select(F.col("run_id").alias("_run"), "saved_at")
+    covered = rows_in_ranges(commits.select("log_position", "committed_at", "id", column), runs, column)
+    last = (covered.join(saved, F.col("run_id") == F.col("_run")).groupBy("log_position", "committed_at", "id", column)
+            .agg(F.max(F.struct("saved_at", "run_id")).alias("last")))
+    late = micros_since_epoch(F.col("committed_at")) - micros_since_epoch(F.col("last.saved_at"))
+    return last.where(F.col("committed_at") > F.col("last.saved_at")).select(
+        "log_position", "id", column, "committed_at", "last.run_id", "last.saved_at", (late / F.lit(1_000_000.0)).alias("late_by"))
 
 
 def replay_schedule(df: DataFrame, first_tick: dt.datetime, last_tick: dt.datetime,

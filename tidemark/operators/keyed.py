@@ -50,5 +50,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
     ``batch`` must be unique on ``key``. Applying the same batch twice gives the
     same target.
     """
-    kept = target.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    old = target.select(F.col(key).alias("_old_key"), F.struct(*target.columns).alias("_old"))
+    new = batch.select(F.col(key).alias("_new_key"), F.struct(*target.columns).alias("_new"))
+    return old.join(new, F.col("_old_key") == F.col("_new_key"), "full").select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")

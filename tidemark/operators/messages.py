@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_record_timestamp, strict_bigint, strict_date
-from tidemark.functions.records import decode, record, record_is_object
+from tidemark.functions.records import decode, record, record_field, record_is_object
 from tidemark.operators.rowwise import evaluate_once
 from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS
 
@@ -32,7 +32,7 @@ def parsed(messages: DataFrame) -> DataFrame:
                          [text.alias("value_text"), record(text).alias("record")])
     is_obj = record_is_object(F.col("record"))
     return once.select("partition", "offset", "msg_timestamp", "value_text", is_obj.alias("is_object"),
-                       *[F.when(is_obj, F.col("record").getField(c)).alias(c) for c in EMPLOYEE_COLUMNS])
+                       *[F.when(is_obj, record_field(F.col("record"), c)).alias(c) for c in EMPLOYEE_COLUMNS])
 
 
 def typed(records: DataFrame) -> DataFrame:

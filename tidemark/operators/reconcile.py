@@ -60,22 +60,19 @@ def drift(target: DataFrame, source: DataFrame) -> DataFrame:
     return out.where(F.size("changed_columns") > 0)
 
 
-def refresh_diff(before: DataFrame, loaded: DataFrame, after: DataFrame) -> DataFrame:
-    """Classify every id by what a load did: inserted, untouched, unchanged or replaced."""
+def refresh_diff(before: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Classify every id by what upserting ``loaded`` does to it: inserted, untouched, unchanged or replaced."""
     b = before.select(*[F.col(c).alias("b_" + c) for c in TARGET_COLUMNS])
-    a = after.select(*[F.col(c).alias("a_" + c) for c in TARGET_COLUMNS])
-    ids = loaded.select(F.col("id").alias("l_id"), F.lit(True).alias("loaded"))
-    j = a.join(b, F.col("a_id") == F.col("b_id"), "full").join(
-        ids, F.coalesce(F.col("a_id"), F.col("b_id")) == F.col("l_id"), "left")
+    a = loaded.select(*[F.col(c).alias("a_" + c) for c in TARGET_COLUMNS])
     cols = [c for c in TARGET_COLUMNS if c != "id"]
     diff = _differing("b_", "a_", cols)
     change = (F.when(F.col("b_id").isNull(), "inserted")
-              .when(F.col("loaded").isNull(), "untouched")
+              .when(F.col("a_id").isNull(), "untouched")
               .when(F.size(diff) == 0, "unchanged")
               .otherwise("replaced"))
-    return j.select(F.coalesce("a_id", "b_id").alias("id"), change.alias("change"),
-                    F.when(change == "replaced", diff).otherwise(F.array().cast("array<string>"))
-                    .alias("changed_columns"))
+    return a.join(b, F.col("a_id") == F.col("b_id"), "full").select(
+        F.coalesce("a_id", "b_id").alias("id"), change.alias("change"),
+        F.when(change == "replaced", diff).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
 def _content_key(columns) -> Column:
@@ -93,7 +90,7 @@ def relayed_delivery(objects: DataFrame, ledger: DataFrame, topic: DataFrame) ->
     ``copies`` messages.
     """
     relayed = ledger.select("object_key").distinct()
-    recs = scan_csv_objects(current_csv_bodies(objects).join(relayed, "object_key", "left_semi"))
+    recs = scan_csv_objects(current_csv_bodies(objects, relayed))
     recs = recs.withColumn("content", _content_key([(c, F.col(c)) for c in EMPLOYEE_COLUMNS]))
     m = topic.select(members(decode(F.col("value"))).alias("m")).where(F.col("m").isNotNull())
     sent = (m.select(_content_key([(c, F.col("m").getItem(c)) for c in EMPLOYEE_COLUMNS]).alias("content"))

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Session setting: the number of tasks that parse a small table. Unset on clusters.
+PARSE_PARTITIONS = "spark.tidemark.parsePartitions"
+
+
 def evaluate_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
     """Compute ``columns`` once per row, in a step that later filters are not pushed into.
 
@@ -19,13 +23,10 @@ def evaluate_once(df: DataFrame, keep: list[str], columns: list[Column]) -> Data
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer partitions than there are cores.
+    """Deal rows out to as many tasks as PARSE_PARTITIONS says, where the session sets it.
 
-    A table stored as a few large row groups is scanned by a few tasks; CPU-heavy
-    per-row parsing would then use a few cores only. Large tables already arrive in
-    many partitions and are left alone, so this never adds a shuffle at scale.
+    A small table stored as one file is read by one task, and costly parsing would then
+    use one core. Tables of many files need no such setting and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

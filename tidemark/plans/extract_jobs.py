@@ -136,13 +136,13 @@ def initial_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     Empty text becomes NULL, as it would after the CSV hop.
     """
     source = read_table(spark, data_dir, SOURCE_TABLE)
-    rows = extract.newer_than(source, DEFAULT_CURSOR)
+    end = extract.increment_summary(source, DEFAULT_CURSOR).first()["cursor_after"]
+    rows = extract.newer_than(source, DEFAULT_CURSOR).where(F.col("timestamp") <= cursors.ntz_literal(end))  # later ones wait for the next run
     first = keyed.first_per_key(_valid_typed(rows), "id", ["timestamp"], EMPLOYEE_COLUMNS)
     texts = {c: F.nullif(F.col(c), F.lit("")) for c in ["name", "gender", "department", "position"]}
     out = keyed.as_target_rows(first.withColumns(texts))
     run = run_folder(spark, "initial_backfill")
     keyed_table.write(out, f"{run}/target", 0)
-    end = extract.increment_summary(source, DEFAULT_CURSOR).first()["cursor_after"]
     log = cursor_store.read_log(spark, f"{run}/cursors")
     cursor_store.save(spark, f"{run}/cursors", log, SOURCE_TABLE, end)
     return keyed_table.read(spark, f"{run}/target")

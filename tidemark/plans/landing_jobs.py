@@ -17,8 +17,13 @@ from tidemark.sources.tables import read_table
 
 
 def objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket table, spread over all cores for CSV parsing when it arrives in few partitions."""
-    return spread(read_table(spark, data_dir, "landing_objects"))
+    """The bucket table, for jobs that parse its bodies."""
+    return spread(listing(spark, data_dir))
+
+
+def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket table, for jobs that read no bodies."""
+    return read_table(spark, data_dir, "landing_objects")
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +31,7 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.discover_csv_objects(objects(spark, data_dir)).select("object_key", "size", "last_modified")
+    return landing.discover_csv_objects(listing(spark, data_dir)).select("object_key", "size", "last_modified")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +43,11 @@ def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.unprocessed(objects(spark, data_dir), ledger(spark, data_dir))
+    return files.unprocessed(listing(spark, data_dir), ledger(spark, data_dir))
 
 
 def rewritten_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.rewritten(objects(spark, data_dir))
+    return files.rewritten(listing(spark, data_dir))
 
 
 def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def landing_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.ledger_compaction(ledger(spark, data_dir), objects(spark, data_dir))
+    return files.ledger_compaction(ledger(spark, data_dir), listing(spark, data_dir))
 
 
 def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def relay_new_files(spark: SparkSession, objects_df: DataFrame, ledger_df: DataF
     never skipped. Returns the messages of this run.
     """
     new = files.unprocessed(objects_df, ledger_df).select("object_key")
-    bodies = landing.current_csv_bodies(objects_df).join(new, "object_key", "left_semi")
+    bodies = landing.current_csv_bodies(objects_df, new)
     stamp = run_folder(spark, "file_relay").rsplit("/", 1)[-1]
     split = landing.split_objects(bodies.select("object_key", "size", "body")).persist()
     (files.audit_split(split).where(~F.col("status").isin("ok", "header_only"))

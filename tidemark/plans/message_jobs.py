@@ -87,7 +87,7 @@ def last_version_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     before = target(spark, data_dir)
     loaded = loaded_rows(spark, data_dir)
-    return reconcile.refresh_diff(before, loaded, keyed.upsert(before, loaded))
+    return reconcile.refresh_diff(before, loaded)
 
 
 def delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,9 @@ def increments_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_commit_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows sitting exactly at a saved cursor instant, where late commits are lost unseen."""
+    """Rows committed after every extract run that covers their timestamp, which are never exported."""
     ranges = cursors.run_ranges(cursor_log(spark, data_dir))
-    return extract.rows_at_saved_cursors(source(spark, data_dir), ranges)
+    return extract.late_commits(read_table(spark, data_dir, "commit_log"), ranges)
 
 
 def extract_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,9 +282,13 @@ GROUP BY run_id, range_start, least(range_end, covered)
 """
 
 LATE_COMMIT_DETECTION_SQL = "WITH " + RUN_RANGES_CTE + r"""
-SELECT r.run_id, r.saved_at, e.id, e.timestamp,
-       (SELECT count(*) FROM employee_data x WHERE x.timestamp = e.timestamp) - 1 AS other_rows
-FROM ranges r JOIN employee_data e ON e.timestamp = r.range_end
+, covering AS (
+  SELECT c.log_position, c.id, c.timestamp, c.committed_at, r.run_id, r.saved_at,
+         row_number() OVER (PARTITION BY c.log_position ORDER BY r.saved_at DESC, r.run_id DESC) AS n
+  FROM commit_log c JOIN ranges r ON c.timestamp > r.range_start AND c.timestamp <= r.range_end)
+SELECT log_position, id, timestamp, committed_at, run_id, saved_at,
+       (epoch_us(committed_at) - epoch_us(saved_at)) / 1000000.0 AS late_by
+FROM covering WHERE n = 1 AND committed_at > saved_at
 """
 
 UNCAPTURABLE_ROWS_SQL = r"""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tidemark.operators.rowwise import PARSE_PARTITIONS
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session tuned for development runs; clusters bring their own settings."""
@@ -16,6 +18,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(PARSE_PARTITIONS, str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -46,8 +49,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
-def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
-                     max_shuffle_partitions: int = 200_000) -> dict[str, str]:
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Spark settings sized for jobs that read about ``input_bytes``.
 
     Shuffle partitions are sized so each holds about ``target_partition_bytes``;
@@ -55,7 +57,7 @@ def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
     switches to broadcast joins when a side turns out small at run time. Scan
     splits use the same target, so one task's input fits in executor memory.
     """
-    partitions = max(200, min(max_shuffle_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     target = str(target_partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",

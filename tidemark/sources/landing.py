@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import csvtext
 from tidemark.operators.rowwise import evaluate_once
-from tidemark.operators.sizing import broadcast_if_small
 from tidemark.schema import EMPLOYEE_COLUMNS
 
 # Keys the relay treats as CSV: ending in '.csv' exactly (case-sensitive), at any folder depth.
@@ -49,15 +48,16 @@ def discover_csv_objects(objects: DataFrame) -> DataFrame:
     return listing.join(current, ["object_key", "version_id"], "left_semi")
 
 
-def current_csv_bodies(objects: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def current_csv_bodies(objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Current CSV objects with their bytes: ``object_key, last_modified, size, body``.
 
-    The current version ids (one short string per object) are broadcast after a
-    size check, so the bodies stream through a broadcast semi-join and are never
-    shuffled; beyond the limit the join shuffles on the version id.
+    ``keys`` (object_key) limits them to some keys. The wanted version ids are worked
+    out from the listing alone, so bodies are joined once, and stay where they are read
+    while Spark finds the ids small enough to broadcast.
     """
-    found = broadcast_if_small(discover_csv_objects(objects).select("version_id"), max_broadcast_rows)
-    return objects.join(found, "version_id", "left_semi") \
+    found = discover_csv_objects(objects)
+    wanted = found if keys is None else found.join(keys, "object_key", "left_semi")
+    return objects.join(wanted.select("version_id"), "version_id", "left_semi") \
                   .select("object_key", "last_modified", "size", "body")
 
 
@@ -75,9 +75,9 @@ def split_objects(bodies: DataFrame, expected: list[str] = EMPLOYEE_COLUMNS) ->
         valid.alias("valid_utf8"),
         F.when(valid, csvtext.records(csvtext.without_bom(raw))).alias("all_records")])
     split = (once
-             .withColumn("header", F.transform(
+             .withColumn("header", F.when(F.col("valid_utf8"), F.coalesce(F.transform(
                  csvtext.fields(F.get(F.col("all_records"), 0)),
-                 lambda f: F.coalesce(csvtext.unquote(f), F.lit(""))))
+                 lambda f: F.coalesce(csvtext.unquote(f), F.lit(""))), F.array().cast("array<string>"))))
              .withColumn("records", F.slice(F.col("all_records"), 2, 1 << 30))
              .drop("all_records"))
     wanted = F.array(*[F.lit(n) for n in expected])
@@ -114,10 +114,13 @@ def scan_csv_objects(bodies: DataFrame, extra: list[str] | None = None) -> DataF
     return records_of(split_objects(bodies.select("object_key", "body")), extra)
 
 
-def records_of(split: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The records of objects already split by :func:`split_objects` (see :func:`scan_csv_objects`)."""
-    keep = exploded_records(split).where("field_ok")
-    return keep.select("object_key", "record_no", *bind_by_header(keep, EMPLOYEE_COLUMNS + (extra or [])))
+def records_of(split: DataFrame, extra: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """The records of objects already split by :func:`split_objects` (see :func:`scan_csv_objects`).
+
+    ``keep`` names columns of the object to carry along.
+    """
+    rows = exploded_records(split).where("field_ok")
+    return rows.select("object_key", "record_no", *(keep or []), *bind_by_header(rows, EMPLOYEE_COLUMNS + (extra or [])))
 
 
 def scan_landing(objects: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """A first-seen keyed load for ``foreachBatch``, safe to replay and to restart.
 
-Per micro-batch: reduce the batch to the first row per key in a stated order, drop
-keys already seen in earlier batches, and write the new keys' rows. State lives in
-files below ``root``:
+The earliest row of each key in a stated order wins, whatever batch it comes in. Per
+micro-batch: reduce the batch to the first row per key, drop those that an earlier
+batch has beaten, and write the rest. State lives in files below ``root``:
 
-* ``seen/epoch=<n>``    rows of the keys first seen in batch n, in target layout
+* ``seen/epoch=<n>``    the keys' rows that were the earliest so far in batch n
+* ``compact/upto=<n>``  one row per key for all batches before n, every COMPACT_EVERY batches
 * ``rejects/epoch=<n>`` records that failed validation in batch n
 
-A first-seen row never changes once written, so the seen log is itself a table
-unique on the key, and the keyed target is the base table with those keys
-replaced: ``upsert(base, seen)``. Each batch writes only its own new rows, never
-the whole target; :meth:`FirstSeenLoader.snapshot` writes a compacted copy when
-one is wanted. Batch n reads only state written by batches before n and rewrites
-its own folders whole, so a batch that Spark replays after a failure produces the
-same files again. The in-batch reduction is a partial aggregation, so a hot key is
-combined map-side; the seen-key check is an anti join on the key.
+The keyed target is the base table with the earliest row of each key in place:
+``upsert(base, seen)``. Each batch writes only rows that change it, never the whole
+target; :meth:`FirstSeenLoader.snapshot` writes a compacted copy when one is wanted.
+Batch n reads only state written by batches before n, from a bounded number of folders,
+and rewrites its own folders whole, so a batch that Spark replays after a failure
+produces the same files again. The in-batch reduction is a partial aggregation, so a
+hot key is combined map-side.
 """
 
 from __future__ import annotations
@@ -30,12 +30,8 @@ from tidemark.operators.keyed import first_per_key, upsert
 from tidemark.sinks import keyed_table
 
 
-def _read_before(spark: SparkSession, folder: str, epoch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    return df.where(F.col("epoch") < epoch).drop("epoch")
+#: Batches after which the seen log is written anew with one row per key.
+COMPACT_EVERY = 20
 
 
 class FirstSeenLoader:
@@ -44,11 +40,11 @@ class FirstSeenLoader:
     ``prepare(batch) -> (valid, rejects, kept)`` validates a micro-batch; ``valid``
     must hold ``key``, the ``order`` columns and ``values``; ``kept`` lists
     DataFrames persisted for the batch, released when it is done.
-    ``to_target(rows)`` maps the first-seen rows to target rows. ``base`` is the
+    ``to_target(rows)`` maps first-seen rows to target rows. ``base`` is the
     target before the first batch (empty when None), and ``schema`` the target's
     layout, used when nothing at all was loaded. With ``collect_metrics``,
-    ``metrics`` gets each batch's input rows and its emitted rows, the latter
-    observed while they are written.
+    ``metrics`` gets each batch's input rows and its emitted rows (new keys, and keys
+    for which an earlier row turned up), the latter observed while they are written.
     """
 
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
@@ -67,9 +63,15 @@ class FirstSeenLoader:
         valid, rejected, kept = self.prepare(batch)
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{self.root}/rejects/epoch={epoch}")
-        firsts = first_per_key(valid, self.key, self.order, [self.key, *self.values])
-        seen = _read_before(spark, f"{self.root}/seen", epoch)
-        new = self.to_target(firsts if seen is None else firsts.join(seen.select(self.key), self.key, "left_anti"))
+        firsts = self._earliest(valid)
+        if epoch and epoch % COMPACT_EVERY == 0:
+            self._earliest(self._seen_before(spark, epoch, epoch - COMPACT_EVERY)).write.mode("overwrite").parquet(
+                f"{self.root}/compact/upto={epoch}")
+        new = firsts
+        if epoch:
+            place = F.struct(*self.order)
+            seen = self._seen_before(spark, epoch, epoch - epoch % COMPACT_EVERY).groupBy(self.key).agg(F.min(place).alias("_seen"))
+            new = firsts.join(seen, self.key, "left").where(F.col("_seen").isNull() | (place < F.col("_seen"))).drop("_seen")
         emitted = Observation(f"emitted_{epoch}")
         if self.collect_metrics:
             new = new.observe(emitted, F.count(F.lit(1)).alias("rows"))
@@ -79,9 +81,23 @@ class FirstSeenLoader:
         if self.collect_metrics:
             self.metrics.append({"epoch": epoch, "input_rows": batch.count(), "emitted_rows": emitted.get["rows"]})
 
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, self.order, [self.key, *self.order, *(v for v in self.values if v not in self.order)])
+
+    def _seen_before(self, spark: SparkSession, epoch: int, compacted: int) -> DataFrame:
+        """The log of the batches before ``epoch``, those before ``compacted`` in their compacted form."""
+        folders = [f"{self.root}/seen/epoch={n}" for n in range(compacted, epoch)]
+        if compacted:
+            folders.append(f"{self.root}/compact/upto={compacted}")
+        return spark.read.parquet(*folders)
+
     def seen(self, spark: SparkSession) -> DataFrame | None:
-        """Rows of every key loaded so far, one per key."""
-        return _read_before(spark, f"{self.root}/seen", 1 << 62)
+        """Target rows of every key loaded so far, one per key."""
+        try:
+            log = spark.read.parquet(f"{self.root}/seen")
+        except AnalysisException:  # no batch yet
+            return None
+        return self.to_target(self._earliest(log))
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         """The keyed target: the base table with every loaded key's row in place (``base`` if none)."""
