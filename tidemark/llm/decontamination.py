@@ -24,6 +24,8 @@ Q = 8
 EDITS = 0.08
 #: Bytes of passages searched for in one pass over the documents.
 PASS_BYTES = 8 << 20
+#: Stands for characters before and after a text.
+OUTSIDE = np.int16(-1)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +52,7 @@ def align(passage: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
     Only diagonals 0 to ``width`` count: byte i of the passage lies at i to i + width.
     """
     place = np.arange(width + 1)
-    padded = np.concatenate((text.astype(np.int16), np.full(len(passage) + width + 1, -1, np.int16)))
+    padded = np.concatenate((text, np.full(len(passage) + width + 1, OUTSIDE)))
     row = np.zeros(width + 1, np.int64)
     for i, letter in enumerate(passage):
         step = row + (padded[i:i + width + 1] != letter)
@@ -108,15 +110,18 @@ class Passages:
         found = set()
         for t, i, band in zip(text[enough].tolist(), item[enough].tolist(), (bands[enough] & 0xFFFFFFFF).tolist()):
             budget, passage = int(self.budget[i]), self.texts[i]
-            first = max(band * (budget + 1) - len(flat) - budget, int(ends[t]))  # edits at the edges may lie outside the band
-            place = flat[first:min(int(ends[t + 1]), first + len(passage) + 5 * budget + 2)]
+            first, begin, stop = band * (budget + 1) - len(flat) - budget, int(ends[t]), int(ends[t + 1])  # edits at the edges may lie outside the band
+            place = np.full(len(passage) + 5 * budget + 2, OUTSIDE)
+            low, high = max(first, begin), min(first + len(place), stop)
+            place[low - first:high - first] = flat[low:high]
             edits, end = align(passage, place, 4 * budget + 1)
             if edits <= budget:
-                _, size = align(passage[::-1], place[:end][::-1], budget)
-                start = first + end - size - int(ends[t])
+                back = np.concatenate((np.full(budget, OUTSIDE), place[:end][::-1]))
+                size = align(passage[::-1], back, 2 * budget)[1] - budget
+                start, end = max(first + end - size - begin, 0), min(first + end, stop) - begin
                 if (t, i, start) not in found:
                     found.add((t, i, start))
-                    yield t, i, start, first + end - int(ends[t]), edits
+                    yield t, i, start, end, edits
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
