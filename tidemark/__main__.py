@@ -16,12 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import extract_jobs, landing_jobs, message_jobs, source_jobs
-from tidemark.streaming import message_stream
+from tidemark.plans import extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, source_jobs
+from tidemark.streaming import message_stream, silence
 
-MODULES = [source_jobs, extract_jobs, landing_jobs, message_jobs, message_stream]
+MODULES = [source_jobs, extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, message_stream, silence]
 # Helpers that only read one table; not jobs of their own.
-READERS = {"source", "cursor_log", "topic", "topic_as_stored", "target", "objects", "ledger"}
+READERS = {"source", "cursor_log", "topic", "topic_as_stored", "target", "objects", "listing", "ledger", "landed_records"}
 
 
 def jobs() -> dict:

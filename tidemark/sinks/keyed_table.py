@@ -72,8 +72,3 @@ def put_items(df: DataFrame, key: str, client_factory: Callable[[], object],
 
     spread = df.repartition(partitions, key) if partitions else df.repartition(key)
     spread.foreachPartition(write_partition)
-
-
-def unique_on(df: DataFrame, key: str = "id") -> bool:
-    """True when no key value occurs twice."""
-    return df.groupBy(key).count().where(F.col("count") > 1).limit(1).count() == 0
