@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["employee_data", "landing_objects", "file_ledger", "topic_messages", "target_items", "cursor_log"]
+TABLES = ["employee_data", "landing_objects", "file_ledger", "topic_messages", "target_items", "cursor_log", "commit_log"]
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
