@@ -86,6 +86,15 @@ def test_csv_split_odd_records(spark):
     assert bom.select(csvtext.without_bom(F.col("t"))).first()[0] == "id,x"
 
 
+def test_csv_lines_with_malformed_quotes_stay_records_with_too_few_fields(spark):
+    # Made-up CSV text: an unclosed quote, text after a closing quote, and good lines between.
+    text = 'a,b\n"un,closed\n1,"x"\n"y"z,2\n3,4\n'
+    df = spark.createDataFrame([(text,)], "t string")
+    row = df.select(csvtext.records(F.col("t")).alias("r"), F.transform(csvtext.records(F.col("t")), csvtext.unquoted_fields).alias("f")).first()
+    assert row.r == ["a,b", '"un,closed', '1,"x"', '"y"z,2', "3,4"]
+    assert row.f == [["a", "b"], [], ["1", "x"], [], ["3", "4"]]
+
+
 def test_csv_keys_end_exactly_in_csv(spark):
     from tidemark.sources.landing import is_csv_key
     keys = ["a/b.csv", "a/b.CSV", "a/b.csv.tmp", "a/b.txt", "a/b.csv\n", "deep/er/x.csv"]

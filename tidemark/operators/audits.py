@@ -107,13 +107,11 @@ def state_growth(messages: DataFrame) -> DataFrame:
     """Per message day: messages, valid records, ids first seen, and distinct ids so far."""
     day = F.to_date("timestamp")
     all_days = messages.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("messages"))
-    valid = valid_records(messages)
-    per_day_valid = valid.groupBy(F.to_date("msg_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("valid_records"))
-    firsts = (valid.groupBy("id").agg(F.min(F.struct(*MESSAGE_ORDER)).alias("f"))
-              .groupBy(F.to_date("f.msg_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("new_ids")))
-    days = (all_days.join(per_day_valid, "day", "left").join(firsts, "day", "left")
-            .fillna(0, ["valid_records", "new_ids"]))
+    per_id = valid_records(messages).groupBy("id", F.to_date("msg_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("day").over(Window.partitionBy("id"))  # one row per id and day
+    per_day = per_id.withColumn("new", (F.col("day") == first).cast("int")).groupBy("day").agg(
+        F.sum("n").alias("valid_records"), F.sum("new").alias("new_ids"))
+    days = all_days.join(per_day, "day", "left").fillna(0, ["valid_records", "new_ids"])
     # One row per day, so this unpartitioned running sum is over a few hundred rows.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.select("day", "messages", F.col("valid_records").cast("bigint").alias("valid_records"),

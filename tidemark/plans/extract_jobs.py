@@ -98,7 +98,7 @@ def export_labelled(spark: SparkSession, source: DataFrame, history: DataFrame,
     chosen = ranges.join(winners.select("run_id"), "run_id")
     rows = (extract.rows_in_ranges(source, chosen).join(winners, "run_id")
             .select(*EMPLOYEE_COLUMNS, "label"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("label")
+    (rows.hint("rebalance", "label").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("label")
      .options(**csv_batches.WRITE_OPTIONS).csv(root))
     labelled = T.StructType(EMPLOYEE_SCHEMA.fields + [T.StructField("label", T.StringType())])
     back = spark.read.schema(labelled).options(
