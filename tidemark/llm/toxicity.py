@@ -97,8 +97,14 @@ def choose_marks(sample: DataFrame, prior: float) -> np.ndarray:
     return np.sort(np.array([r.mark for r in rows], np.int64).view(np.uint64))
 
 
+def distinct_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``x``, which holds 0 and 1, and the share of each; most texts have few marks or none."""
+    _, first, counts = np.unique(np.packbits(x > 0, axis=1), axis=0, return_index=True, return_counts=True)
+    return x[first], counts / max(1, counts.sum())
+
+
 def fit_weights(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05,
-                least: float = 3e-4) -> tuple[np.ndarray, float]:
+                least: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic classifier under the non-negative risk estimate.
 
     The risk is ``prior`` times the confirmed texts' loss as toxic, plus the unlabelled
@@ -108,20 +114,24 @@ def fit_weights(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int =
     that would lower the risk by less than ``least`` for each unit of weight gets none:
     words that only share texts with insults explain nothing more.
     """
-    positive, unlabelled = x[confirmed], x[~confirmed]
-    w, b = np.zeros(x.shape[1]), np.log(prior / (1 - prior))
+    (positive, share_p), (unlabelled, share_u) = distinct_rows(x[confirmed]), distinct_rows(x[~confirmed])
+    w, b = np.zeros(x.shape[1], x.dtype), np.log(prior / (1 - prior))
     mean, spread = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
+
+    def gradient(misses: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.append(misses.astype(x.dtype) @ rows, misses.sum())
+
     for step in range(1, steps + 1):
         on_p, on_u = positive @ w + b, unlabelled @ w + b
         p, u = 1 / (1 + np.exp(-on_p)), 1 / (1 + np.exp(-on_u))
-        clean = np.logaddexp(0, on_u).mean() - prior * np.logaddexp(0, on_p).mean()
-        as_clean = np.append(u @ unlabelled, u.sum()) / len(u) - prior * np.append(p @ positive, p.sum()) / len(p)
-        as_toxic = prior * np.append((p - 1) @ positive, (p - 1).sum()) / len(p)
+        clean = share_u @ np.logaddexp(0, on_u) - prior * (share_p @ np.logaddexp(0, on_p))
+        as_clean = gradient(share_u * u, unlabelled) - prior * gradient(share_p * p, positive)
+        as_toxic = prior * gradient(share_p * (p - 1), positive)
         slope = as_toxic + as_clean if clean >= 0 else -as_clean
         slope[:-1] += least
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
         move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-        w, b = np.maximum(0, w - move[:-1]), b - move[-1]
+        w, b = np.maximum(0, w - move[:-1]).astype(x.dtype), b - move[-1]
     return w, float(b)
 
 
