@@ -1,11 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
-    python -m tidemark JOB DATA_DIR OUTPUT [--master local[*]]
+    python -m tidemark JOB DATA_DIR OUTPUT [--master local[*]] [--state FOLDER]
 
 JOB is the name of a batch job in ``tidemark.plans`` or a streaming job in
 ``tidemark.streaming`` that takes ``(spark, data_dir)``; DATA_DIR holds the tables
 as ``<name>.parquet``. Jobs that write keep their own files below
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. With ``--state``, incremental_extract, file_relay and
+message_load_stream keep cursors, ledger and checkpoints in FOLDER and go on from there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tidemark.session import STATE_FOLDER
 from tidemark.plans import extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, source_jobs
 from tidemark.streaming import message_stream, silence
 
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--state", default=None)
     args = parser.parse_args(argv)
     known = jobs()
     if args.job == "list":
@@ -52,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
+    if args.state:
+        spark.conf.set(STATE_FOLDER, args.state)
     known[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     return 0
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tidemark.schema import (
     DEFAULT_CURSOR, EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, INTEGER_FIELDS, RECORD_SCHEMA, SOURCE_TABLE,
 )
-from tidemark.session import run_folder
+from tidemark.session import run_folder, state_folder
 from tidemark.sinks import csv_batches, cursor_store, keyed_table
 from tidemark.sinks import messages as message_sink_io
 from tidemark.sources.tables import read_table
@@ -64,9 +64,9 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the extract exported, as selected from the source."""
+    """The rows the extract exported, as selected from the source; with a state folder, each run goes on from the last."""
     source, history = _inputs(spark, data_dir)
-    run = run_folder(spark, "incremental_extract")
+    run = state_folder(spark, "incremental_extract")
     log = cursor_store.read_log(spark, f"{run}/cursors", history)
     return extract_increment(spark, source, log, f"{run}/landing", f"{run}/cursors").rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.records import encode_text_record
 from tidemark.schema import EMPLOYEE_COLUMNS
-from tidemark.session import run_folder
+from tidemark.session import run_folder, state_folder
 
 from tidemark.operators import files, messages, reconcile
 from tidemark.operators.rowwise import spread
@@ -106,8 +106,9 @@ def relay_ledger(spark: SparkSession, root: str, history: DataFrame) -> DataFram
 
 
 def file_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "file_relay")
-    return relay_new_files(spark, objects(spark, data_dir), ledger(spark, data_dir), root)
+    """Publish the records of files that no ledger lists; with a state folder, each run goes on from the last."""
+    root = state_folder(spark, "file_relay")
+    return relay_new_files(spark, objects(spark, data_dir), relay_ledger(spark, root, ledger(spark, data_dir)), root)
 
 
 def file_message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

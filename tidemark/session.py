@@ -49,6 +49,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+#: Session setting: where jobs that resume keep their state from run to run.
+STATE_FOLDER = "spark.tidemark.stateFolder"
+
+
+def state_folder(spark: SparkSession, job: str) -> str:
+    """The lasting folder of ``job`` below STATE_FOLDER, which all executors must share; a fresh one where that is unset."""
+    root = spark.conf.get(STATE_FOLDER, None)
+    return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)
+
+
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Spark settings sized for jobs that read about ``input_bytes``.
 

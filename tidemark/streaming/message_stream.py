@@ -15,7 +15,7 @@ from tidemark.operators import keyed, messages
 from tidemark.operators.messages import MESSAGE_ORDER
 from tidemark.operators.rowwise import spread
 from tidemark.schema import ATTRIBUTE_COLUMNS, TARGET_SCHEMA
-from tidemark.session import run_folder
+from tidemark.session import run_folder, state_folder
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.topic import read_file_topic_stream, read_table_stream
 from tidemark.streaming.keyed_sink import FirstSeenLoader, run_available
@@ -87,7 +87,7 @@ def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load job: first-seen records upserted into the existing keyed target."""
     base = read_table(spark, data_dir, "target_items")
-    return load_topic(spark, table_path(data_dir, TOPIC_TABLE), run_folder(spark, "message_load_stream"), base)
+    return load_topic(spark, table_path(data_dir, TOPIC_TABLE), state_folder(spark, "message_load_stream"), base)
 
 
 def replay_folder(spark: SparkSession, source_folder: str, run: str, write_wave, waves: list[int]) -> DataFrame:
