@@ -66,6 +66,20 @@ def test_notices_are_found_anywhere(spark):
     assert found == sorted([want[0], *want, (104, license_scan.NOTICES[0][0])])
 
 
+def test_whole_license_texts_are_told_apart(spark):
+    words = " ".join(f"word{i}" for i in range(700))
+    templates = license_scan.read_templates()
+    df = spark.createDataFrame([(i, f"{words}\n{text}\n{words}") for i, (_, text) in enumerate(templates)], "doc_id long, text string")
+    found = {}
+    for r in license_scan.licensed(df).collect():
+        found.setdefault(r.doc_id, set()).add(r.license_id)
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} <= {name for name, _ in templates}
+    reserved = {"LicenseRef-All-Rights-Reserved"}  # the MPL 1.1 ends in a notice of its own that says so
+    assert {i: names - reserved for i, names in found.items()} == {i: {name} for i, (name, _) in enumerate(templates)}
+    both = spark.createDataFrame([(1, "\n".join(text for name, text in templates if name.startswith("BSD")))], "doc_id long, text string")
+    assert sorted(r.license_id for r in license_scan.licensed(both).collect()) == ["BSD-2-Clause", "BSD-3-Clause"]
+
+
 def test_passages_are_found_with_edits(spark):
     draw = random.Random(6)
     letters = "abcdefghijklmnopqrstuvwxyz     "
