@@ -80,6 +80,15 @@ def test_whole_license_texts_are_told_apart(spark):
     assert sorted(r.license_id for r in license_scan.licensed(both).collect()) == ["BSD-2-Clause", "BSD-3-Clause"]
 
 
+def test_punctuation_around_notices_does_not_count(spark):
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file'
+    rows = [("Apache-2.0", apache), ("Apache-2.0", "// " + apache.replace("\n", "\n// ").replace('"License"', "\u201cLicense\u201d")),
+            ("MIT", "Released under the MIT License, as is"), ("LicenseRef-All-Rights-Reserved", "\u00a9 2020 Someone. All rights reserved")]
+    rows += [(name, text.rstrip(".")) for name, text in license_scan.NOTICES]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license_id) for r in license_scan.licensed(df).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_passages_are_found_with_edits(spark):
     draw = random.Random(6)
     letters = "abcdefghijklmnopqrstuvwxyz     "

@@ -5,6 +5,9 @@ that every template lies whole in one of them. A window and a template that it h
 a similarity of about 0.2 or more, and of HASHES bands of one minimum each, one agrees with
 a probability of ``1 - 0.8 ** HASHES``, above 0.9998. Each template so retrieved is then
 compared shingle by shingle with the window.
+
+Words are runs of letters and digits: punctuation and comment marks around or between
+them do not count.
 """
 
 from __future__ import annotations
@@ -18,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import MinHash, hash_words, shingle_hashes, shingle_sets
-from tidemark.llm.word_cache import slices
+from tidemark.llm.word_cache import is_letter, slices, utf8
 
 WIDTH, HASHES = 5, 40
 HASH = MinHash(bands=HASHES, rows=1, seed=23)
 #: Whole license texts and the headers put above source files, each named by its SPDX identifier.
 TEMPLATES = Path(__file__).with_name("licenses")
 
+_bytes = np.arange(256, dtype=np.uint8)
+#: Every byte, with a blank for ASCII characters other than letters and digits.
+BARE = np.where(is_letter(_bytes) | ((_bytes - np.uint8(48)) < 10) | (_bytes > 0x7F), _bytes, np.uint8(0x20))
+
 #: Short notices as they are put above a work, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -43,6 +50,16 @@ def read_templates(folder: str | Path = TEMPLATES) -> list[tuple[str, str]]:
     return [(path.stem, path.read_text("utf-8")) for path in sorted(Path(folder).rglob("*.txt"))]
 
 
+def bare(texts: pa.Array) -> pa.Array:
+    """The texts with blanks for punctuation: ASCII's, and the marks in U+0080 to U+00BF and U+2000 to U+203F."""
+    flat, ends = utf8(texts)
+    flat = BARE[flat]
+    latin, general = np.flatnonzero(flat == 0xC2), np.flatnonzero(flat == 0xE2)
+    general = general[flat[general + 1] == 0x80]
+    flat[np.concatenate((latin, latin + 1, general, general + 1, general + 2))] = 0x20
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(ends)), pa.py_buffer(flat))
+
+
 class Templates:
     """Templates with shingles of one width, given as (identifier, sorted distinct shingles)."""
 
@@ -96,7 +113,7 @@ def index(notices: list[tuple[str, str]]) -> list[Templates]:
     """Templates by shingle width; one shorter than WIDTH words is a single shingle of its own width."""
     groups: dict[int, list[tuple[str, np.ndarray]]] = {}
     for name, text in notices:
-        words = pa.array([text])
+        words = bare(pa.array([text]))
         width = min(WIDTH, int(hash_words(words)[1][-1]))
         if width:
             groups.setdefault(width, []).append((name, next(shingle_sets(words, width))))
@@ -139,9 +156,9 @@ def licensed(docs: DataFrame, notices: list[tuple[str, str]] | None = None, cont
         for batch in batches:
             base, rows = 0, []
             for part in slices(batch.column(1), 2 << 20):
-                found = {}
+                words, found = bare(part), {}
                 for group, templates in enumerate(groups):
-                    for text, template, word, held in templates.find(part, contained):
+                    for text, template, word, held in templates.find(words, contained):
                         own, share = found.setdefault(text, {}), float(held.mean())
                         if (group, template) not in own or (share, -word) > own[group, template][:2]:
                             own[group, template] = share, -word, held
