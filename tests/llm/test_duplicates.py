@@ -92,3 +92,18 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     missed = sum(counts.values()) - sum(n for n, _ in found.values())
     assert 0 <= missed <= 0.01 * sum(counts.values()) and len(wrong) <= 0.05 * len(rows)
     assert vector_dedup.near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    draw = np.random.default_rng(9)
+    rows, want = [], {}
+    for length in (8, 9, 1500):
+        for x in draw.standard_normal((20, length)):
+            first = len(rows)
+            rows += [(first, x.tolist(), 1), (first + 1, (x * 2 + 0.001).tolist(), 1)]
+            want |= {first: (1, first), first + 1: (1, first)}
+    rows += [(900, [0.0] * 2000, 1), (901, [1.0] * 2001, None), (902, [1.0] * 2002, 1)]
+    draw.shuffle(order := list(range(len(rows))))
+    df = spark.createDataFrame([rows[i] for i in order], "vec_id long, embedding array<float>, label int")
+    found = {r.id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(df, threshold=0.98).collect()}
+    assert found == want | {i: (0, i) for i in (900, 901, 902)}

@@ -33,11 +33,24 @@ def planes_and_tables(vectors: int, threshold: float) -> tuple[int, int]:
     return planes, math.ceil(math.log(MISSED) / math.log(1 - together))
 
 
+def even_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the length of the last column's lists changes."""
+    for batch in batches:
+        lengths = batch.columns[-1].value_lengths().to_numpy()
+        bounds = [0, *np.flatnonzero(lengths[1:] != lengths[:-1]) + 1, len(lengths)]
+        for start, stop in zip(bounds[:-1], bounds[1:]):
+            if start < stop:
+                yield batch.slice(start, stop - start)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of consecutive rows with the same first column, across batches."""
+    """Columns of consecutive rows with the same first column and lists of one length in the last, across batches."""
     held = None
-    for batch in batches:
+    for batch in even_runs(batches):
         arrays = [np.asarray(c.flatten()).reshape(len(c), -1) if pa.types.is_list(c.type) else c.to_numpy() for c in batch.columns]
+        if held and held[-1].shape[1:] != arrays[-1].shape[1:]:
+            yield held
+            held = None
         if held:
             arrays = [np.concatenate(pair) for pair in zip(held, arrays)]
         bounds = [0, *np.flatnonzero(arrays[0][1:] != arrays[0][:-1]) + 1]
@@ -62,32 +75,37 @@ def near_vectors(df: DataFrame, threshold: float = 0.93, id_col: str = "vec_id",
                  label_col: str = "label", seed: int = 3) -> DataFrame:
     """Links and group of every vector: ``id``, ``n_links``, ``component_id``.
 
-    Vectors link when their labels are equal and their cosine is at least ``threshold``.
-    ``component_id`` is the smallest id that a vector reaches over links. A vector that
-    is null or zero, holds a null or a number that is not finite, or is shorter than the
-    longest ones, links with nothing, nor does one without a label. Equal vectors are
-    compared as one. Rows without an id are left out; rows that repeat an id and its
+    Vectors link when their labels and lengths are equal and their cosine is at least
+    ``threshold``. ``component_id`` is the smallest id that a vector reaches over links.
+    A vector that is null, empty or zero, or holds a null or a number that is not finite,
+    links with nothing, nor does one without a label. Equal vectors are compared as one. Rows without an id are left out; rows that repeat an id and its
     vector are one.
     """
     spark, folder = df.sparkSession, run_folder(df.sparkSession, "near_vectors")
     rows = df.select(F.col(id_col).cast("long").alias("vec"), F.col(label_col).alias("label"),
                      F.col(vector_col).cast("array<float>").alias("vector")).where("vec is not null").distinct()
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("label").isNotNull() & (F.size("vector") == length) & finite & F.exists("vector", lambda x: x != 0))
+    usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     distinct = saved(usable.groupBy("label", "vector").agg(F.min("vec").alias("id"), F.count("*").alias("copies")), f"{folder}/distinct")
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    most = distinct.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
     planes, tables = planes_and_tables(most, threshold)
-    normals = np.random.default_rng(seed).standard_normal((max(1, length), tables * planes))
 
     def hash_sides(vectors: pa.Array) -> pa.Array:
-        x = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(float)
-        sides = (x @ normals[:x.shape[1]] > 0).reshape(len(x), tables, planes)
-        return pa.array((sides @ (1 << np.arange(planes))).tolist(), pa.list_(pa.int64()))
+        lengths = vectors.value_lengths().to_numpy()
+        codes = np.empty((len(vectors), tables), np.int64)
+        for length in np.unique(lengths):
+            own = np.flatnonzero(lengths == length)
+            x = vectors.take(pa.array(own)).flatten().to_numpy().reshape(len(own), length).astype(float)
+            random, heights = np.random.default_rng(seed), np.zeros((len(own), tables * planes))
+            for start in range(0, length, 1024):  # planes for very long vectors are made piece by piece
+                part = x[:, start:start + 1024]
+                heights += part @ random.standard_normal((part.shape[1], tables * planes))
+            codes[own] = (heights > 0).reshape(len(own), tables, planes) @ (1 << np.arange(planes))
+        return pa.array(codes.tolist(), pa.list_(pa.int64()))
 
     coded = saved(distinct.withColumn("codes", F.arrow_udf(hash_sides, "array<long>")("vector")), f"{folder}/coded")
     met = coded.select("label", "id", "copies", "vector", "codes", F.posexplode("codes").alias("table", "code")).withColumn(
-        "key", F.xxhash64("label", "table", "code"))
+        "key", F.xxhash64("label", F.size("vector"), "table", "code"))
     large = saved(met.groupBy("key").count().where(F.col("count") > BLOCK).select(
         "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), f"{folder}/large")
     dealt = met.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
@@ -126,7 +144,7 @@ def near_vectors(df: DataFrame, threshold: float = 0.93, id_col: str = "vec_id",
         if found:
             yield links_batch(found)
 
-    partial = saved(meeting.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(
+    partial = saved(meeting.repartition("meeting").sortWithinPartitions(F.size("vector"), "meeting").mapInArrow(
         compare, "id long, links long, root long"), f"{folder}/links")
     links = partial.groupBy("id").agg(F.sum("links").alias("links"))
     same = usable.join(distinct, ["label", "vector"]).select("vec", "id", (F.col("copies") - 1).alias("others"))
