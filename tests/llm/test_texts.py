@@ -104,4 +104,7 @@ def test_passages_are_found_with_edits(spark):
     benchmark = spark.createDataFrame(list(enumerate(passages)) + [(50, None), (51, ""), (52, "short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(df, benchmark).collect()}
     assert found == {(i + base, i) for i in range(20) for base in (0, 100)}
+    ids = [None, None, 7, 7]  # rows without an id, and rows that share one
+    same = spark.createDataFrame([(n, t) for n, t in zip(ids, [passages[0], text(300), passages[1], text(300)])] + [(8, None)], "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in decontamination.uncontaminated(same, benchmark).collect()) == ["7", "8", "None"]
     assert decontamination.contaminated(df, benchmark.limit(0)).count() == decontamination.contaminated(df.limit(0), benchmark).count() == 0

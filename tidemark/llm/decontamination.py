@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.word_cache import is_letter, ragged, slices, utf8
@@ -124,6 +125,30 @@ class Passages:
                     yield t, i, start, end, edits
 
 
+def indexed(benchmark: DataFrame) -> Iterator[tuple[list, Passages]]:
+    """The items' ids and an index of their texts, for each pass over the documents."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    for number in range(passes):
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).orderBy("item_id").collect()
+        yield [row.item_id for row in chosen], Passages([row.text for row in chosen])
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose own text holds no passage that ``contaminated`` finds, whatever their ids."""
+    def clean(passages: Passages) -> Column:
+        def search(texts: pa.Array) -> pa.Array:
+            out = np.ones(len(texts), bool)
+            out[[text for text, *_ in passages.find(texts)]] = False
+            return pa.array(out)
+
+        return F.arrow_udf(search, "boolean")(F.coalesce("text", F.lit("")))
+
+    for _, passages in indexed(benchmark):
+        docs = docs.where(clean(passages))
+    return docs
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where passages of ``benchmark`` (item_id, text) occur in ``docs`` (doc_id, text).
 
@@ -133,17 +158,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The passages are searched for in passes of about PASS_BYTES, each of which reads
     all documents.
     """
-    items = benchmark.where("text is not null").select("item_id", "text")
-    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     kind = docs.schema["doc_id"].dataType.simpleString()
-    own = items.schema["item_id"].dataType
+    own = benchmark.schema["item_id"].dataType
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def search(number: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).orderBy("item_id").collect()
-        names = [row.item_id for row in chosen]
-        passages = Passages([row.text for row in chosen])
-
+    def search(names: list, passages: Passages) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = list(passages.find(batch.column(1)))
@@ -155,4 +174,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         item_type = pa.int64() if own.typeName() == "long" else pa.int32() if own.typeName() == "integer" else pa.string()
         return texts.mapInArrow(find, f"doc_id {kind}, item_id {own.simpleString()}, start long, end long, edits long")
 
-    return reduce(DataFrame.union, map(search, range(passes)))
+    return reduce(DataFrame.union, starmap(search, indexed(benchmark)))
