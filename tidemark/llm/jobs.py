@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (byte_bpe, decontamination, labelled, license_scan, minhash_dedup, quality_ranking, sharding,
-                          token_files, toxicity, vector_dedup, web_archive)
+                          token_files, toxicity, vector_dedup, web_archive, whitening)
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
@@ -98,3 +98,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold benchmark passages, whole or slightly edited."""
     return decontamination.contaminated(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight leading principal components of all, in steps of 1/1024."""
+    x = whitening.quantised(F.col("embedding"), steps=1024, offset=100_000)
+    return whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", x.alias("x")), components=8).withColumnRenamed("id", "vec_id")
