@@ -49,3 +49,5 @@ def test_columns_with_odd_texts(spark):
     pairs = spark.createDataFrame([(found[4], found[6]), (None, ""), (found[3], None)], "a string, b string")
     close, same, none = (r[0] for r in pairs.select(syncmers.likeness(F.col("a"), F.col("b"))).collect())
     assert close > 0.99 and same == 1 and none == 0
+    both = spark.createDataFrame([(long, None), (None, None)], "a string, b string").select(syncmers.compared(F.col("a"), other=F.col("b")).alias("both"))
+    assert [tuple(r) for r in both.select("both.*").collect()] == [(found[4], "", 0.0), ("", "", 1.0)]

@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (byte_bpe, decontamination, labelled, license_scan, minhash_dedup, quality_ranking, sharding,
                           token_files, toxicity, vector_dedup, web_archive, whitening)
+from tidemark.llm.corpus import documents
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 #: The id that ends every document in token files.
 END_ID = 2
-#: Whole texts are long, so Python workers get fewer rows at a time than Spark's 10,000.
-ROWS_AT_ONCE = 2000
-
-
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, with the session set to hand its rows to Python in small batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
-    return read_table(spark, data_dir, "documents")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

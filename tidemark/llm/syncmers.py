@@ -25,7 +25,7 @@ S = 8
 #: An anchor's hash takes the low bits of a 32-bit number, its distance from the anchor before the rest.
 HASH_BITS = 24
 #: Bytes of text hashed at once.
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 19
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -120,12 +120,14 @@ def shared_passages(a: str, b: str) -> list[tuple[int, int, int]]:
     return sorted(zip(i[new].tolist(), j[new].tolist(), (i[ends] - i[new] + K).tolist()))
 
 
+def describe(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text."""
+    return pa.array([written(*own) for part in slices(texts, AT_ONCE) for own in anchors(part.to_pylist())], pa.string())
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column. Equal texts have equal ones; that of a null or empty text is empty."""
-    def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([written(*own) for part in slices(texts, AT_ONCE) for own in anchors(part.to_pylist())], pa.string())
-
-    return F.arrow_udf(describe, "string")(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(lambda texts: describe(texts), "string")(F.coalesce(text, F.lit("")))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -134,3 +136,22 @@ def likeness(a: Column, b: Column) -> Column:
         return pa.array(map(alike, left.to_pylist(), right.to_pylist()), pa.float64())
 
     return F.arrow_udf(compare, "double")(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+
+
+def compared(text: Column, **others: Column) -> Column:
+    """Fingerprints and likeness of several texts in one pass over them.
+
+    A struct of ``fingerprint`` and, for each other text by its name, ``<name>_fingerprint``
+    and ``near_<name>``, its likeness to the first.
+    """
+    fields = ["fingerprint string", *(f"{name}_fingerprint string, near_{name} double" for name in others)]
+
+    def compare(own: pa.Array, *rest: pa.Array) -> pa.Array:
+        prints = describe(own)
+        columns, first = [prints], prints.to_pylist()
+        for texts in rest:
+            prints = describe(texts)
+            columns += [prints, pa.array(map(alike, first, prints.to_pylist()), pa.float64())]
+        return pa.StructArray.from_arrays(columns, [field.split()[0] for field in ", ".join(fields).split(", ")])
+
+    return F.arrow_udf(compare, ", ".join(fields))(*(F.coalesce(t, F.lit("")) for t in (text, *others.values())))
