@@ -42,7 +42,8 @@ def shingles(text, width):
 
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, width):
-    monkeypatch.setattr(minhash_dedup, "BLOCK", 7)  # so that bands are dealt into blocks
+    monkeypatch.setattr(minhash_dedup, "MEMBERS", 7)  # so that bands are dealt into blocks
+    monkeypatch.setattr(minhash_dedup, "SHINGLES", 200)
     draw = random.Random(width)
     words = [f"w{i}" for i in range(400)]
     base = [draw.choices(words, k=draw.randint(1, 80)) for _ in range(40)]
@@ -64,6 +65,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, width):
     assert found == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def test_a_large_group_of_near_copies(spark, monkeypatch):
+    """Copies of one text, so varied that many are unlike the first of their band but like some other copy."""
+    monkeypatch.setattr(minhash_dedup, "MEMBERS", 50)
+    monkeypatch.setattr(minhash_dedup, "SHINGLES", 5000)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for _ in range(700):
+        copy = list(base)
+        for at in draw.sample(range(100), draw.choice([1, 3, 5, 7, 9])):
+            copy[at] = f"v{draw.randrange(1000)}"
+        texts.append(" ".join(copy))
+    found = {r.id: r.component_id for r in minhash_dedup.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2).collect()}
+    sets = [shingles(t, 2) for t in texts]
+    links = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    assert found == groups(range(len(texts)), links) and len(set(found.values())) > 20
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_an_id(spark):
     rows = [(None, "a b c"), (3, "a b c"), (3, "a b c"), (1, "A B C")]
     df = spark.createDataFrame(rows, "doc_id long, text string")

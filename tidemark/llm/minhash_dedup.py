@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, saved
@@ -25,8 +25,9 @@ from tidemark.session import run_folder
 HASH = MinHash()
 #: Signatures agree within this of the similarity, by five standard deviations at 0.8.
 MARGIN = 0.13
-#: Members of a band compared at once.
-BLOCK = 1000
+#: Members of a band, and shingles of their full sets, that are in one block at most (a larger set is a block of its own).
+MEMBERS = 1000
+SHINGLES = 1 << 20
 
 FEATURES = "id long, n_shingles long, print1 long, print2 long, bands array<long>, signature binary"
 
@@ -85,35 +86,56 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.where(close("set_a", "set_b")).select("a", "b").distinct()
 
 
-def meetings(members: DataFrame) -> DataFrame:
-    """``members`` of bands (``key``, ``id``) with ``meet``: a large band is dealt into blocks, and every two of them meet."""
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(other, "block").alias("low"), F.greatest(other, "block").alias("high")))
-    return dealt.select(*members.columns, F.explode(others).alias("meet"))
+def meetings(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """``members`` of bands (``key``, ``id``, ``component_id``) with ``home`` and ``meet``, so that all who need comparing meet.
+
+    Members of one group need no comparing, and a band's largest group is its home. Home
+    and the others are dealt into blocks of ``most`` in ``weight``. Each block of others
+    meets every block of home and of others. So the members of home are copied only as
+    often as there are blocks of others, once in most bands, and a group's size adds no more.
+    """
+    groups = members.groupBy("key", "component_id").agg(F.count("*").alias("n"), F.sum(weight).alias("weight"))
+    largest = F.struct("n", "component_id")
+    bands = groups.groupBy("key").agg(F.max_by("component_id", largest).alias("largest"), F.max_by("weight", largest).alias("own"), F.sum("weight").alias("all")).select(
+        "key", "largest", F.ceil(F.col("own") / most).cast("int").alias("homes"), F.ceil((F.col("all") - F.col("own")) / most).cast("int").alias("others"))
+    dealt = members.join(bands, "key").withColumn("home", F.col("component_id") == F.col("largest")).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("homes")).otherwise(F.col("others"))).cast("int"))
+
+    def place(home: Column, a: Column, b: Column) -> Column:
+        return F.struct(home.alias("home"), F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+
+    block = F.col("block")
+    other_blocks = F.sequence(F.lit(0), F.col("others") - 1)
+    at_home = F.transform(other_blocks, lambda other: place(block, other, other))
+    abroad = F.concat(F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda home: place(home, block, block)),
+                      F.transform(other_blocks, lambda other: place(F.lit(-1), other, block)))
+    return dealt.select(*members.columns, "home", F.explode(F.when(F.col("home"), at_home).otherwise(abroad)).alias("meet"))
 
 
-def read_members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, groups and signatures of the members that meet."""
-    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8)
-    return table["id"].to_numpy(), table["component_id"].to_numpy(), signatures.reshape(len(table), -1)
+def encounters(table: pa.Table, groups: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member that is not of the home group, with those it meets in other groups whose signature comes close.
+
+    ``groups`` may change between the steps.
+    """
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)
+    home = table["home"].to_numpy()
+    guests, homes = np.flatnonzero(~home), np.flatnonzero(home)
+    for n, i in enumerate(guests):
+        met = homes if len(homes) else guests[n + 1:]
+        met = met[groups[met] != groups[i]]
+        yield i, met[(signatures[met] == signatures[i]).mean(axis=1) >= percent / 100 - MARGIN] if len(met) else met
 
 
 def members_near_others(members: DataFrame, percent: int) -> DataFrame:
     """The members (``key``, ``id``) whose signature comes close to one of another group in their band."""
-    least = percent / 100 - MARGIN
-
     def compare(table: pa.Table) -> pa.Table:
-        ids, groups, signatures = read_members(table)
-        near = np.zeros(len(ids), bool)
-        for i in range(len(ids) - 1):
-            close = ((signatures[i + 1:] == signatures[i]).mean(axis=1) >= least) & (groups[i + 1:] != groups[i])
-            near[i] |= close.any()
-            near[i + 1:] |= close
-        return pa.table({"key": table["key"].filter(pa.array(near)), "id": ids[near]})
+        near = np.zeros(len(table), bool)
+        for i, close in encounters(table, table["component_id"].to_numpy(), percent):
+            near[close] = True
+            near[i] |= len(close) > 0
+        return table.select(["key", "id"]).filter(pa.array(near))
 
-    return meetings(members).groupBy("key", "meet").applyInArrow(compare, "key long, id long").distinct()
+    return meetings(members, F.lit(1), MEMBERS).groupBy("key", "meet").applyInArrow(compare, "key long, id long").distinct()
 
 
 def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
@@ -122,28 +144,22 @@ def links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     Groups already joined in a band are not compared again, so a band gives fewer links
     than it has members.
     """
-    least = percent / 100 - MARGIN
-
     def compare(table: pa.Table) -> pa.Table:
-        ids, groups, signatures = read_members(table)
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        groups, found = groups.copy(), []
-        for i in range(len(ids) - 1):
-            close = np.flatnonzero(((signatures[i + 1:] == signatures[i]).mean(axis=1) >= least) & (groups[i + 1:] != groups[i])) + i + 1
-            if not len(close):
-                continue
-            sizes = np.array([len(sets[j]) for j in close])
-            flat = np.concatenate([sets[j] for j in close])
-            at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
-            shared = np.add.reduceat(sets[i][at] == flat, np.cumsum(sizes) - sizes, dtype=np.int64)
-            for j in close[100 * shared >= percent * (sizes + len(sets[i]) - shared)]:
+        ids, groups, found = table["id"].to_numpy(), table["component_id"].to_numpy().copy(), []
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        for i, close in encounters(table, groups, percent):
+            for j in close:
                 if groups[j] != groups[i]:
-                    found.append((ids[i], ids[j]))
-                    groups[groups == groups[j]] = groups[i]
+                    at = np.minimum(np.searchsorted(sets[i], sets[j]), len(sets[i]) - 1)
+                    shared = int((sets[i][at] == sets[j]).sum())
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        found.append((ids[i], ids[j]))
+                        groups[groups == groups[j]] = groups[i]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    return meetings(members).groupBy("key", "meet").applyInArrow(compare, "a long, b long").distinct()
+    size = F.octet_length("shingles") / 8
+    return meetings(members, size, SHINGLES).groupBy("key", "meet").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80,
