@@ -8,12 +8,17 @@ the distinct words of a batch, and only words not met lately go through the toke
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+#: Words held at once, a power of two. Each takes about 25 bytes and its ids.
+CACHED_WORDS = 1 << 22
+#: A random number for each byte, and an odd multiplier for the places in a word.
+BYTES = np.random.default_rng(20240302).integers(0, 1 << 64, 256, np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +48,67 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, none of them 0. No word is empty."""
+    flat, ends = utf8(words)
+    if not len(flat):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(ends)
+    place = np.arange(len(flat)) - np.repeat(ends[:-1], lengths)
+    keys = np.add.reduceat(BYTES[flat] * np.cumprod(np.full(int(lengths.max()), STEP))[place], ends[:-1])
+    keys ^= keys >> np.uint64(32)
+    keys *= np.uint64(0xD6E8FEB86659FD93)
+    return (keys ^ (keys >> np.uint64(29))) | np.uint64(1)
+
+
+class WordTable:
+    """Where the ids of each word lie in one shared array, by the word's hash.
+
+    A word stands in the first free place from the one that its hash names. The table
+    starts anew when half of it is full, so it never takes more than a fixed amount of memory.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self.dtype = dtype
+        self.clear(1 << 16)
+
+    def clear(self, places: int) -> None:
+        self.keys, self.index = np.zeros(places, np.uint64), np.zeros(places, np.int32)
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, self.dtype)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 for one that is not there."""
+        at = (keys >> np.uint64(20)).astype(np.int64) & (len(self.keys) - 1)
+        open_ = np.arange(len(keys))
+        while len(open_):
+            held = self.keys[at[open_]]
+            open_ = open_[(held != keys[open_]) & (held != 0)]
+            at[open_] = (at[open_] + 1) & (len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.index[at], -1)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """New words, each with as many of ``ids`` as its length."""
+        known = len(self.starts) - 1
+        self.ids = np.concatenate((self.ids, ids))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        if 2 * (known + len(keys)) > len(self.keys):
+            size = 1 << (4 * (known + len(keys))).bit_length()
+            held = self.keys != 0
+            old_keys, old_index = self.keys[held], self.index[held]
+            self.keys, self.index = np.zeros(size, np.uint64), np.zeros(size, np.int32)
+            self._place(old_keys, old_index)
+        self._place(keys, np.arange(known, known + len(keys), dtype=np.int32))
+
+    def _place(self, keys: np.ndarray, index: np.ndarray) -> None:
+        at = (keys >> np.uint64(20)).astype(np.int64) & (len(self.keys) - 1)
+        while len(keys):
+            free = self.keys[at] == 0
+            self.keys[at[free]] = keys[free]  # of several words for one place the last gets it
+            placed = self.keys[at] == keys
+            self.index[at[placed]] = index[placed]
+            keys, index, at = keys[~placed], index[~placed], (at[~placed] + 1) & (len(self.keys) - 1)
+
+
 class WordCache:
     """Encodes whole texts through ``encode_words``, which takes words and returns their ids.
 
@@ -56,8 +122,7 @@ class WordCache:
                  cuts: Callable[[np.ndarray], np.ndarray], dtype: str,
                  fold: Callable[[np.ndarray], np.ndarray] = lambda text: text):
         self.encode_words, self.cuts, self.dtype, self.fold = encode_words, cuts, np.dtype(dtype), fold
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = WordTable(self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
@@ -69,26 +134,25 @@ class WordCache:
         starts_word[ends] = True
         bounds = np.flatnonzero(starts_word)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.fold(flat))).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // self.dtype.itemsize
-        ids, starts = np.frombuffer(b"".join(distinct), self.dtype), np.cumsum(lengths) - lengths
-        at = words.indices.to_numpy()
-        each = lengths[at]
+        at = self._look_up(words.dictionary)[words.indices.to_numpy()]
+        starts = self.known.starts[at]
+        each = self.known.starts[at + 1] - starts
         before = np.concatenate(([0], np.cumsum(each)))[np.searchsorted(bounds, ends)]
-        return ids[ragged(starts[at], each)], np.diff(before)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """Ids of each word; the words of the last few hundred thousand lookups are at hand."""
-        found = list(map(self.recent.get, words))
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        new = [i for i in rest if words[i] not in self.older]
-        fresh = dict(zip([words[i] for i in new], self.encode_words([words[i] for i in new]))) if new else {}
-        fresh = {w: np.fromiter(ids, self.dtype, len(ids)).tobytes() for w, ids in fresh.items()}
-        for i in rest:
-            found[i] = fresh[words[i]] if words[i] in fresh else self.older[words[i]]
-        if len(self.recent) + len(rest) > CACHED_WORDS // 2:
-            self.older, self.recent = self.recent, {}
-        self.recent.update((words[i], found[i]) for i in rest[:CACHED_WORDS // 2])
+        return self.known.ids[ragged(starts, each)], np.diff(before)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The number of each distinct word in the table, which learns those that it lacks."""
+        keys = word_keys(words)
+        found = self.known.find(keys)
+        new = np.flatnonzero(found < 0)
+        if len(self.known.starts) + len(new) > CACHED_WORDS:
+            self.known.clear(1 << 16)
+            new = np.arange(len(keys))
+        if len(new):
+            ids = self.encode_words(words.take(pa.array(new)).to_pylist())
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.known.add(keys[new], np.fromiter(chain.from_iterable(ids), self.dtype, int(lengths.sum())), lengths)
+            found = self.known.find(keys)
         return found
 
 
