@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.shingles import STEP, mix
+from tidemark.llm.shingles import STEP, mix, powers
 from tidemark.llm.word_cache import slices
 
 K = 24
@@ -37,13 +38,19 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
+def run_sums(letters: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial of each run of ``width`` values, put together from those of its halves."""
+    if width == 1:
+        return letters
+    half = width // 2
+    left = run_sums(letters, half)
+    whole = left[:-half] * powers(half)[-1] + left[half:]
+    return whole if width % 2 == 0 else whole[:-1] * STEP + letters[width - 1:]
+
+
 def run_hashes(letters: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` code points."""
-    total, length = np.zeros(max(0, len(letters) - width + 1), np.uint64), len(letters) - width + 1
-    for j in range(width if length > 0 else 0):
-        total *= STEP
-        total += letters[j:j + length]
-    return mix(total)
+    return mix(run_sums(letters, width)) if len(letters) >= width else np.zeros(0, np.uint64)
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +93,27 @@ def covered(at: np.ndarray) -> int:
     return int(np.minimum(np.diff(at), K).sum()) + K if len(at) else 0
 
 
+@lru_cache(maxsize=1)
+def marks() -> np.ndarray:
+    """A mark for every hash, none set."""
+    return np.zeros(1 << HASH_BITS, bool)
+
+
+def held(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the hashes are among the others."""
+    marked = marks()
+    marked[others] = True
+    found = marked[hashes]
+    marked[others] = False
+    return found
+
+
 def alike(a: str, b: str) -> float:
     """The share of two texts, by their fingerprints, that lies in runs of characters that both hold."""
     if a == b:
         return 1.0
     (at_a, a_hashes), (at_b, b_hashes) = read(a), read(b)
-    shared = covered(at_a[np.isin(a_hashes, b_hashes)]) + covered(at_b[np.isin(b_hashes, a_hashes)])
+    shared = covered(at_a[held(a_hashes, b_hashes)]) + covered(at_b[held(b_hashes, a_hashes)])
     return shared / (covered(at_a) + covered(at_b))
 
 
