@@ -133,11 +133,12 @@ def test_reexports_after_a_rewind_in_history_and_for_the_next_run(spark):
     assert got == {3: (h(4), h(10), 6), None: (h(6), h(12), 6)}
 
 
-def test_rows_at_saved_cursors(spark):
+def test_late_commits(spark):
     t = dt.datetime(2025, 1, 1, 12)
-    df = spark.createDataFrame([(1, t), (2, t), (3, t + dt.timedelta(seconds=1)), (4, None)],
-                               "id bigint, timestamp timestamp_ntz")
-    runs = spark.createDataFrame([(7, t + dt.timedelta(minutes=2), dt.datetime(1970, 1, 1), t)],
+    minute = dt.timedelta(minutes=1)
+    commits = [(1, t, t), (2, t, t + 3 * minute), (3, t + minute, t + 3 * minute), (4, None, t + 3 * minute)]
+    log = spark.createDataFrame([(i, 10 + i, ts, at) for i, ts, at in commits],
+                                "log_position bigint, id bigint, timestamp timestamp_ntz, committed_at timestamp_ntz")
+    runs = spark.createDataFrame([(7, t + 2 * minute, dt.datetime(1970, 1, 1), t)],
                                  "run_id bigint, saved_at timestamp_ntz, range_start timestamp_ntz, range_end timestamp_ntz")
-    got = sorted((r.run_id, r.id, r.other_rows) for r in extract.rows_at_saved_cursors(df, runs).collect())
-    assert got == [(7, 1, 1), (7, 2, 1)]
+    assert [(r.id, r.run_id) for r in extract.late_commits(log, runs).collect()] == [(12, 7)]

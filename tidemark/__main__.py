@@ -5,8 +5,8 @@
 JOB is the name of a batch job in ``tidemark.plans`` or a streaming job in
 ``tidemark.streaming`` that takes ``(spark, data_dir)``; DATA_DIR holds the tables
 as ``<name>.parquet``. Jobs that write keep their own files below
-``spark.checkpoint.dir``. With ``--state``, incremental_extract, file_relay and
-message_load_stream keep cursors, ledger and checkpoints in FOLDER and go on from there.
+``spark.checkpoint.dir``. With ``--state``, incremental_extract, file_relay,
+message_load_stream and live_target_sync keep cursors, ledger and checkpoints in FOLDER and go on from there.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import SparkSession
 
 from tidemark.session import STATE_FOLDER
 from tidemark.plans import extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, source_jobs
-from tidemark.streaming import message_stream, silence
+from tidemark.streaming import live_sync, message_stream, silence
 
-MODULES = [source_jobs, extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, message_stream, silence]
+MODULES = [source_jobs, extract_jobs, landing_jobs, message_jobs, repair_jobs, scheduled_jobs, message_stream, live_sync, silence]
 # Helpers that only read one table; not jobs of their own.
 READERS = {"source", "cursor_log", "topic", "topic_as_stored", "target", "objects", "listing", "ledger", "landed_records"}
 

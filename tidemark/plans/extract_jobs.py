@@ -8,6 +8,7 @@ Each job writes below a fresh run folder of ``spark.checkpoint.dir``:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,15 @@ class Extract:
 
 
 def extract_increment(spark: SparkSession, source: DataFrame, log: DataFrame, landing_root: str,
-                      cursor_folder: str, table: str = SOURCE_TABLE) -> Extract:
+                      cursor_folder: str, table: str = SOURCE_TABLE, note: Callable[[str], None] | None = None) -> Extract:
     """Export rows past the saved cursor as one CSV batch, then save the new cursor.
 
     The count and the new cursor come from one aggregate. The batch is bounded
     above by that cursor, so rows committed meanwhile wait for the next run. It is
     written to a folder labelled by the starting cursor, so a rerun from the same
     cursor replaces its own folder. The cursor is saved only after the write; with
-    nothing new, nothing is written and the cursor stays.
+    nothing new, nothing is written and the cursor stays. ``note`` gets the batch's
+    folder in between, to record it while a rerun would still write it again.
     """
     start = cursors.load_cursor(log, table)
     summary = extract.increment_summary(source, start).first()
@@ -55,6 +57,8 @@ def extract_increment(spark: SparkSession, source: DataFrame, log: DataFrame, la
         return Extract(rows, start, start, 0, None)
     folder = f"{landing_root}/{table}/batch={csv_batches.batch_label(start)}"
     csv_batches.write_batch(rows, folder)
+    if note:
+        note(folder)
     cursor_store.save(spark, cursor_folder, log, table, end)
     return Extract(rows, start, end, int(summary["exported_rows"]), folder)
 
@@ -89,7 +93,7 @@ def export_labelled(spark: SparkSession, source: DataFrame, history: DataFrame,
     Returns one row per label: label, run_id whose rows remain, rows read back.
     """
     ranges = cursors.run_ranges(history)
-    label = F.date_format("range_start", "yyyy-MM-dd_HH-mm-ss-SSSSSS")
+    label = csv_batches.label_of(F.col("range_start"))
     counted = extract.rows_by_run(source, ranges).where(F.col("rows") > 0).join(
         ranges.select("run_id", "saved_at"), "run_id")
     winners = (counted.groupBy(label.alias("label"))

@@ -37,13 +37,16 @@ def sync_run(spark: SparkSession, source: DataFrame, root: str, at: dt.datetime)
     State lives below ``root``, a folder that stays the same from run to run:
     ``cursors/``, ``landing/`` (one CSV batch for each cursor), ``relayed/`` (the batches
     published so far), ``topic/``, ``rejects/`` and ``target/`` (rows appended as they are
-    loaded). The cursor is saved after its batch is written and a batch is noted as
-    relayed after it is loaded, so a run that stops half-way is made good by the next.
+    loaded). A batch is written, then noted in ``batches/``, and only then is the cursor
+    saved; it is noted as relayed after it is loaded. So a run that stops anywhere is made
+    good by the next: it writes the batch again, or finds it noted and not yet relayed.
     """
     log = cursor_store.read_log(spark, f"{root}/cursors")
-    exported = extract_increment(spark, source, log, f"{root}/landing", f"{root}/cursors")
-    if exported.folder:
-        spark.createDataFrame([(exported.folder,)], "batch string").write.mode("append").parquet(f"{root}/batches")
+
+    def note(folder: str) -> None:
+        spark.createDataFrame([(folder,)], "batch string").write.mode("append").parquet(f"{root}/batches")
+
+    extract_increment(spark, source, log, f"{root}/landing", f"{root}/cursors", note=note)
     batches, relayed = (stored(spark, f"{root}/{name}", "batch string") for name in ("batches", "relayed"))
     for (folder,) in sorted(batches.join(relayed, "batch", "left_anti").distinct().collect()):
         name = folder.rsplit("=", 1)[-1]

@@ -8,7 +8,8 @@ never coalesced into one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -53,3 +54,9 @@ def read_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
 def batch_label(cursor) -> str:
     """A folder label for the batch that starts after ``cursor``: yyyy-MM-dd_HH-mm-ss-ffffff."""
     return cursor.strftime("%Y-%m-%d_%H-%M-%S-%f")
+
+
+def label_of(cursor: Column) -> Column:
+    """``batch_label`` of a zone-less timestamp column, taken from its text so that no time zone shifts it."""
+    text = cursor.cast("timestamp_ntz").cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 19), " :", "_-"), F.lit("-"), F.rpad(F.substring(text, 21, 6), 6, "0"))

@@ -52,23 +52,29 @@ def write(df: DataFrame, root: str, version: int) -> None:
 
 
 def put_items(df: DataFrame, key: str, client_factory: Callable[[], object],
-              batch_size: int = 25, partitions: int | None = None) -> None:
+              batch_size: int = 25, partitions: int | None = None, order: str | None = None) -> None:
     """Write rows to a key-value store from the executors, in batches per task.
 
     ``client_factory`` is called once per task and must return an object with a
     ``put_batch(items: list[dict])`` method. Rows are spread by key, so no task
-    writes two rows of one key concurrently with another task.
+    writes two rows of one key concurrently with another task. With ``order``, a column
+    of the rows, the method called is ``put_newer(items, order)``. It must store an item
+    only where the store has none of that key, or one with a smaller value of ``order``
+    (a conditional write), so that an older or repeated row never replaces a newer one.
     """
+    def put(client: object, items: list[dict]) -> None:
+        client.put_newer(items, order) if order else client.put_batch(items)
+
     def write_partition(rows: Iterable) -> None:
         client = client_factory()
         batch = []
         for row in rows:
             batch.append(row.asDict())
             if len(batch) >= batch_size:
-                client.put_batch(batch)
+                put(client, batch)
                 batch = []
         if batch:
-            client.put_batch(batch)
+            put(client, batch)
 
     spread = df.repartition(partitions, key) if partitions else df.repartition(key)
     spread.foreachPartition(write_partition)

@@ -6,6 +6,7 @@ batch has beaten, and write the rest. State lives in files below ``root``:
 
 * ``seen/epoch=<n>``    the keys' rows that were the earliest so far in batch n
 * ``compact/upto=<n>``  one row per key for all batches before n, every COMPACT_EVERY batches
+  (both in partitions by a hash of the key, of which a batch reads only those of its keys)
 * ``rejects/epoch=<n>`` records that failed validation in batch n
 
 The keyed target is the base table with the earliest row of each key in place:
@@ -22,16 +23,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.operators.keyed import first_per_key, upsert
 from tidemark.sinks import keyed_table
+from tidemark.streaming import running
 
 
 #: Batches after which the seen log is written anew with one row per key.
 COMPACT_EVERY = 20
+#: Partitions of the seen log; with hundreds of millions of keys, a few thousand keep each small.
+PARTITIONS = 16
 
 
 class FirstSeenLoader:
@@ -45,15 +49,19 @@ class FirstSeenLoader:
     layout, used when nothing at all was loaded. With ``collect_metrics``,
     ``metrics`` gets each batch's input rows and its emitted rows (new keys, and keys
     for which an earlier row turned up), the latter observed while they are written.
+    ``put``, if given, gets each batch's emitted rows as target rows, to write them to a
+    key-value store as well (see ``keyed_table.put_items``); a replayed batch gives the
+    same rows again.
     """
 
     def __init__(self, root: str, key: str, order: list[str], values: list[str],
                  prepare: Callable[[DataFrame], tuple[DataFrame, DataFrame | None, list[DataFrame]]],
                  to_target: Callable[[DataFrame], DataFrame],
                  base: DataFrame | None = None, collect_metrics: bool = False,
-                 schema: StructType | None = None):
+                 schema: StructType | None = None, put: Callable[[DataFrame], None] | None = None,
+                 partitions: int = PARTITIONS):
         self.root, self.key, self.order, self.values = root, key, order, values
-        self.schema = schema
+        self.schema, self.put, self.partitions = schema, put, partitions
         self.prepare, self.to_target, self.base = prepare, to_target, base
         self.collect_metrics = collect_metrics
         self.metrics: list[dict] = []
@@ -65,17 +73,21 @@ class FirstSeenLoader:
             rejected.write.mode("overwrite").parquet(f"{self.root}/rejects/epoch={epoch}")
         firsts = self._earliest(valid)
         if epoch and epoch % COMPACT_EVERY == 0:
-            self._earliest(self._seen_before(spark, epoch, epoch - COMPACT_EVERY)).write.mode("overwrite").parquet(
-                f"{self.root}/compact/upto={epoch}")
+            self._write(self._earliest(self._seen_before(firsts, epoch, epoch - COMPACT_EVERY)), f"compact/upto={epoch}")
         new = firsts
         if epoch:
-            place = F.struct(*self.order)
-            seen = self._seen_before(spark, epoch, epoch - epoch % COMPACT_EVERY).groupBy(self.key).agg(F.min(place).alias("_seen"))
+            place, firsts = F.struct(*self.order), firsts.persist()
+            kept = [*kept, firsts]
+            parts = [r[0] for r in firsts.select(self._part()).distinct().collect()]
+            log = self._seen_before(firsts, epoch, epoch - epoch % COMPACT_EVERY).where(F.col("part").isin(parts))
+            seen = log.groupBy(self.key).agg(F.min(place).alias("_seen"))
             new = firsts.join(seen, self.key, "left").where(F.col("_seen").isNull() | (place < F.col("_seen"))).drop("_seen")
         emitted = Observation(f"emitted_{epoch}")
         if self.collect_metrics:
             new = new.observe(emitted, F.count(F.lit(1)).alias("rows"))
-        new.write.mode("overwrite").parquet(f"{self.root}/seen/epoch={epoch}")
+        self._write(new, f"seen/epoch={epoch}")
+        if self.put:
+            self.put(self.to_target(spark.read.schema(firsts.schema).parquet(f"{self.root}/seen/epoch={epoch}")))
         for df in kept:
             df.unpersist()
         if self.collect_metrics:
@@ -84,12 +96,19 @@ class FirstSeenLoader:
     def _earliest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, self.order, [self.key, *self.order, *(v for v in self.values if v not in self.order)])
 
-    def _seen_before(self, spark: SparkSession, epoch: int, compacted: int) -> DataFrame:
-        """The log of the batches before ``epoch``, those before ``compacted`` in their compacted form."""
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.partitions)).cast("int").alias("part")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.select("*", self._part()).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/{folder}")
+
+    def _seen_before(self, like: DataFrame, epoch: int, compacted: int) -> DataFrame:
+        """The log of the batches before ``epoch``, those before ``compacted`` in their compacted form; columns as ``like``, and ``part``."""
         folders = [f"{self.root}/seen/epoch={n}" for n in range(compacted, epoch)]
         if compacted:
             folders.append(f"{self.root}/compact/upto={compacted}")
-        return spark.read.parquet(*folders)
+        schema = StructType([*like.schema.fields, StructField("part", IntegerType())])
+        return like.sparkSession.read.schema(schema).parquet(*folders)
 
     def seen(self, spark: SparkSession) -> DataFrame | None:
         """Target rows of every key loaded so far, one per key."""
@@ -108,20 +127,20 @@ class FirstSeenLoader:
             return seen
         return upsert(self.base, seen, self.key)
 
-    def snapshot(self, spark: SparkSession, version: int) -> DataFrame:
-        """Write the current target as one compacted snapshot and return it.
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """Write the current target as one compacted snapshot, under the next free version, and return it.
 
-        With no batch and no base, the snapshot is an empty table of ``schema``.
+        Earlier versions stay readable. With no batch and no base, the snapshot is an
+        empty table of ``schema``.
         """
         current = self.result(spark)
         if current is None:
             current = spark.createDataFrame([], self.schema)
-        keyed_table.write(current, f"{self.root}/target", version)
+        latest = keyed_table.latest_version(spark, f"{self.root}/target")
+        keyed_table.write(current, f"{self.root}/target", 0 if latest is None else latest + 1)
         return keyed_table.read(spark, f"{self.root}/target")
 
 
-def run_available(stream: DataFrame, loader: FirstSeenLoader, checkpoint: str) -> None:
-    """Process everything available now through ``loader``, then stop."""
-    q = (stream.writeStream.outputMode("update").foreachBatch(loader)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def run_available(stream: DataFrame, loader: FirstSeenLoader, checkpoint: str, **how) -> None:
+    """Process everything available now through ``loader``, or run on until stopped (see ``running.run``)."""
+    running.run(stream.writeStream.outputMode("update").foreachBatch(loader).option("checkpointLocation", checkpoint), **how)

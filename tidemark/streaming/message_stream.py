@@ -76,7 +76,7 @@ def load_topic(spark: SparkSession, topic_path: str, run: str,
     loader = first_seen_loader(run, base)
     for _ in range(1 + restarts):
         run_available(read_table_stream(spark, topic_path), loader, f"{run}/checkpoint")
-    return loader.snapshot(spark, 0)
+    return loader.snapshot(spark)
 
 
 def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
