@@ -45,6 +45,15 @@ def test_dates_and_timestamps(spark):
         "2025-01-01 00:03:02", "2025-01-01 00:03:02.000500"]
 
 
+def test_json_numbers_keep_their_form(spark):
+    values = ['{"id": 1.50, "age":1e3,"salary" : -0.10 }', '{"name":"x\\": 1.50, \\"y\\": 2.0","age":2.50}', '{"n":{"a":[1]},"age":7,"salary":3.0,"o":[1,"]"]}',
+              '{"age":01.5}', '{"age":1.}', '{"age":"34.0"}']
+    got = one_column(spark, values, members)
+    assert got[0] == {"id": "1.50", "age": "1e3", "salary": "-0.10"} and got[1] == {"name": 'x": 1.50, "y": 2.0', "age": "2.50"}
+    assert {k: got[2][k] for k in ("age", "salary")} == {"age": "7", "salary": "3.0"}
+    assert got[3:] == [None, None, {"age": "34.0"}]
+
+
 def test_json_members(spark):
     # Made-up message values, including a byte-order mark inside a member name.
     values = ['{"id": 1000, "name": null, "age": ""}', '{"﻿id": "1"}', "{}", "[]", "{bad", "", None]

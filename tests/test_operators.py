@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import extract, keyed
 from tidemark.operators.cursor import cursor_history, cursor_state, load_cursor
+from tidemark.sources.jdbc import balanced_predicates
+from tidemark.sources.tables import read_table
 from tidemark.operators.ordered import with_neighbour, with_rank, with_running_max_before
 
 
@@ -142,3 +144,15 @@ def test_late_commits(spark):
     runs = spark.createDataFrame([(7, t + 2 * minute, dt.datetime(1970, 1, 1), t)],
                                  "run_id bigint, saved_at timestamp_ntz, range_start timestamp_ntz, range_end timestamp_ntz")
     assert [(r.id, r.run_id) for r in extract.late_commits(log, runs).collect()] == [(12, 7)]
+
+
+def test_slices_of_a_table_with_a_hot_key(spark, data_dir):
+    df = read_table(spark, data_dir, "employee_data")
+    slices = balanced_predicates(df, "id", "timestamp", 30)
+    counts = df.select(*[F.count(F.when(F.expr(p), 1)).alias(str(n)) for n, p in enumerate(slices)]).first()
+    total = df.count()
+    assert sum(counts) == total and max(counts) < 2.5 * total / 30 and sum("id = 1000" in p for p in slices) > 1
+    odd = spark.createDataFrame([(None, None), (5, None), (5, None), (5, None), (6, None)], "id bigint, timestamp timestamp_ntz")
+    for rows in (odd, odd.limit(0)):
+        parts = balanced_predicates(rows, "id", "timestamp", 4)
+        assert sum(rows.where(p).count() for p in parts) == rows.count()

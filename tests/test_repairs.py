@@ -1,6 +1,7 @@
 """Repair, trace and scheduled jobs held against plain statements of their rules."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -84,3 +85,46 @@ def test_scheduled_runs_load_each_id_once(spark, sf0001):
     versions = {(r.id, r.timestamp, r.age, r.salary, r.name or None) for r in commits}
     assert {r.id: r.loaded_at for r in found} == {i: at for i, (at, _) in want.items()} and len(found) == len(want)
     assert all((r.id, want[r.id][1], r.age, r.salary, r.name) in versions for r in found)
+
+
+def parsed_messages(data_dir):
+    """Messages that hold a JSON object, in message order."""
+    found = []
+    for r in sorted(brute.table(data_dir, "topic_messages"), key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        try:
+            value = json.loads(r["value"] or b"")
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            found.append({k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in value.items()})
+    return found
+
+
+def test_items_are_filled_from_later_records(spark, data_dir):
+    want, first = {}, {}
+    for record in parsed_messages(data_dir):
+        usable = {f: brute.strict_int(record.get(f)) if f in brute.INTS else brute.iso(brute.strict_date(record.get(f))) if f == "joining_date" else record.get(f) or None
+                  for f in brute.FIELDS[:-1]}
+        if usable["id"] is not None:
+            own = want.setdefault(usable["id"], {})
+            first.setdefault(usable["id"], {f for f, v in usable.items() if v is not None})
+            for f, v in usable.items():
+                own.setdefault(f, v) if v is not None else None
+    want = {i: (*(v.get(f) for f in brute.FIELDS[:-1]), [f for f in brute.FIELDS[:-1] if f in v and f not in first[i]])
+            for i, v in want.items() if {"age", "salary", "experience_years"} <= v.keys()}
+    found = {r.id: tuple(r) for r in repair_jobs.fill_missing_values(spark, data_dir).collect()}
+    assert found == want and any(r[-1] for r in want.values())
+    assert {r.id for r in message_jobs.dedup_first_seen(spark, data_dir).select("id").collect()} <= set(found)
+
+
+def test_catch_up_sends_what_no_message_carries(spark, data_dir):
+    valid = messages.valid_records(read_table(spark, data_dir, "topic_messages"))
+    delivered = {(r.id, r.record_timestamp) for r in valid.select("id", "record_timestamp").collect()}
+    source = read_table(spark, data_dir, "employee_data")
+    want = {tuple(r) for r in source.collect() if r.timestamp and r.timestamp > dt.datetime(1970, 1, 1)
+            and None not in (r.id, r.age, r.salary, r.experience_years) and (r.id, r.timestamp) not in delivered}
+    sent = repair_jobs.topic_catch_up(spark, data_dir)
+    rows = list(map(tuple, sent.collect()))
+    assert set(rows) == want and len(rows) == len(want) > 0
+    again = valid.select("id", "record_timestamp").union(sent.select("id", "timestamp"))
+    assert repair_jobs.undelivered(source, again).count() == 0

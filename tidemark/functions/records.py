@@ -39,8 +39,25 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 RECORD_PARSE_SCHEMA = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(END, T.StringType())]))
 
 
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: A member whose value is a number with a fraction or an exponent, which Spark's reader would write anew (1.50 as 1.5).
+EXACT_MEMBER = r'"\s*+:\s*+-?\d++[.eE]'
+#: From the last match on, everything up to such a number; strings and what is nested are passed whole.
+UP_TO_NUMBER = (rf'\G((?:{STRING}|\A\s*+\{{|[\[{{](?:[^"\[\]{{}}]++|{STRING})*+[\]}}]|[^"\d\[{{-]++|-?\d++(?![.eE\d]))*+)'
+                r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[\s,}])')
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """JSON text in which numbers with a fraction or an exponent are strings, so that they keep their form.
+
+    Only the object's own members are changed, up to the first that holds more than one
+    level of nesting. Texts without such a member are not searched again.
+    """
+    return F.when(text.rlike(EXACT_MEMBER), F.regexp_replace(text, UP_TO_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def between_marks(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":"1"}}]'))
+    return F.concat(F.lit("["), with_exact_numbers(text), F.lit(f',{{"{END}":"1"}}]'))
 
 
 def record(text: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import truncate_to
-
-from tidemark.functions.parsing import strip_space
+from tidemark.functions.parsing import strip_space, truncate_to
+from tidemark.operators.cursor import ntz_literal
 from tidemark.operators.versions import latest_rows
 from tidemark.schema import EMPLOYEE_COLUMNS
 
@@ -31,6 +32,29 @@ def hourly_volume(df: DataFrame) -> DataFrame:
         (F.max("n") / F.sum("n")).alias("hot_share"))
 
 
+def restated_payroll(commits: DataFrame, reports: list[dt.datetime]) -> DataFrame:
+    """Headcount and payroll by department at each report time, as reported then and as restated from all commits since.
+
+    An employee's row at a time is the latest by ``timestamp``, then ``log_position``; the
+    reported figures know only rows committed by then. All rows at all times come from one
+    aggregation by id, so a hot id is combined map-side.
+    """
+    row = F.struct("timestamp", "log_position", group_key(F.col("department")).alias("department"), "salary")
+    at = {f"{kind}_{n}": (F.col("timestamp") <= ntz_literal(t)) & (F.col("committed_at") <= ntz_literal(t) if kind == "reported" else F.lit(True))
+          for n, t in enumerate(reports) for kind in ("reported", "restated")}
+    current = commits.groupBy("id").agg(*[F.max(F.when(condition, row)).alias(name) for name, condition in at.items()])
+    states = F.array(*[F.struct(ntz_literal(reports[int(name.split("_")[1])]).alias("as_of"), F.lit(name.split("_")[0]).alias("kind"), F.col(name).alias("row"))
+                       for name in at])
+    rows = current.select(F.explode(states).alias("s")).select("s.*").where("row IS NOT NULL")
+
+    def total(kind: str) -> list[Column]:
+        own, salary = F.col("kind") == kind, F.col("row.salary").cast("decimal(38,0)")
+        return [F.count(F.when(own, 1)).alias(f"headcount_{kind}"), F.coalesce(F.sum(F.when(own, salary)), F.lit(0).cast("decimal(38,0)")).alias(f"payroll_{kind}")]
+
+    (heads, pay), (heads_now, pay_now) = total("reported"), total("restated")
+    return rows.groupBy("as_of", F.col("row.department").alias("department")).agg(heads, heads_now, pay, pay_now)
+
+
 def hot_keys(df: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` ids by stored rows with their share of the table."""
     total = df.select(F.count(F.lit(1))).scalar()

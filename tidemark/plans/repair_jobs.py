@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import date_text, parse_record_timestamp, strict_date, whole_number_bigint
+from tidemark.functions.parsing import date_text, parse_record_timestamp, strict_bigint, strict_date, whole_number_bigint
+from tidemark.functions.records import encode_record
 from tidemark.operators import files, keyed, messages
 from tidemark.operators.cursor import default_cursor
 from tidemark.operators.messages import MESSAGE_ORDER
+from tidemark.operators.rowwise import evaluate_once
 from tidemark.plans import landing_jobs, message_jobs
-from tidemark.schema import INTEGER_FIELDS, TARGET_COLUMNS
+from tidemark.schema import EMPLOYEE_COLUMNS, INTEGER_FIELDS, TARGET_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sinks import keyed_table
+from tidemark.sinks import messages as message_sink
 from tidemark.sources import landing
 from tidemark.sources.tables import read_table
 
@@ -131,3 +134,52 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     recovered, target = spark.read.parquet(f"{root}/recovered"), message_jobs.target(spark, data_dir)
     keyed_table.write(target.unionByName(recovered.join(target.select("id"), "id", "left_anti")), f"{root}/target", 1)
     return recovered
+
+
+def undelivered(source: DataFrame, valid: DataFrame) -> DataFrame:
+    """Distinct loadable source rows whose version, (id, timestamp), no valid record carries."""
+    loadable = source.where(F.col("timestamp") > default_cursor()).where(all_of([F.col(c).isNotNull() for c in INTEGER_FIELDS]))
+    delivered = valid.select("id", F.col("record_timestamp").alias("timestamp"))
+    return loadable.select(EMPLOYEE_COLUMNS).distinct().join(delivered, ["id", "timestamp"], "left_anti").select(EMPLOYEE_COLUMNS)
+
+
+def topic_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every loadable source row whose version never reached the topic, whatever the reason, and return those rows.
+
+    Messages are keyed by id, each id's in timestamp order.
+    """
+    root = run_folder(spark, "topic_catch_up")
+    valid = messages.valid_records(message_jobs.topic(spark, data_dir))
+    undelivered(read_table(spark, data_dir, "employee_data"), valid).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    message_sink.publish_to_folder(message_sink.keyed(rows, F.col("id").cast("string"), encode_record(rows), F.col("timestamp")), f"{root}/topic")
+    return rows
+
+
+def filled_items(parsed: DataFrame) -> DataFrame:
+    """One item per id: each column's first usable value in message order, and which columns a later record filled.
+
+    Ids that lack one of the numbers in all their records are here too, with null there.
+    Every column's first value is a minimum, combined before the shuffle.
+    """
+    usable = {c: strict_bigint(F.col(c)) if c in INTEGER_FIELDS else date_text(strict_date(F.col(c))) if c == "joining_date" else F.nullif(F.col(c), F.lit(""))
+              for c in TARGET_COLUMNS}
+    values = evaluate_once(parsed.where("is_object"), MESSAGE_ORDER, [value.alias(c) for c, value in usable.items()]).where("id IS NOT NULL")
+    place, rest = F.struct(*MESSAGE_ORDER), TARGET_COLUMNS[1:]
+    firsts = values.groupBy("id").agg(F.min(place).alias("_first"), *[
+        F.min(F.when(F.col(c).isNotNull(), F.struct(place.alias("place"), F.col(c).alias("value")))).alias(c) for c in rest])
+    filled = F.array_compact(F.array(*[F.when(F.col(c).place > F.col("_first"), F.lit(c)) for c in rest]))
+    return firsts.select("id", *[F.col(c).value.alias(c) for c in rest], filled.alias("filled_columns"))
+
+
+def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one complete item per employee, what the first record lacks taken from later ones.
+
+    Ids that stay without an age, salary or experience are set aside in ``incomplete/``.
+    """
+    root = run_folder(spark, "fill_missing_values")
+    filled_items(messages.parsed(message_jobs.topic(spark, data_dir))).write.parquet(f"{root}/items")
+    items, complete = spark.read.parquet(f"{root}/items"), all_of([F.col(c).isNotNull() for c in INTEGER_FIELDS])
+    items.where(~complete).write.parquet(f"{root}/incomplete")
+    keyed_table.write(items.where(complete), f"{root}/target", 0)
+    return keyed_table.read(spark, f"{root}/target")

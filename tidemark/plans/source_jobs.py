@@ -129,6 +129,11 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.headcount(source(spark, data_dir))
 
 
+def payroll_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end headcount and payroll by department, as reported then and as rows committed since say now."""
+    return profiles.restated_payroll(read_table(spark, data_dir, "commit_log"), [dt.datetime(2025, month, 1) for month in (2, 3, 4)])
+
+
 def salary_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.salary_quantiles(source(spark, data_dir))
 
@@ -412,3 +417,19 @@ SELECT id, timestamp, joining_date, strftime(joining_date, '%Y-%m-%d') AS joinin
 TARGET_ORPHANS_SQL = r"""
 SELECT * FROM target_items t WHERE NOT EXISTS (SELECT 1 FROM employee_data e WHERE e.id = t.id)
 """
+
+PAYROLL_RESTATEMENT_SQL = r"""
+WITH times AS (SELECT unnest([TIMESTAMP '2025-02-01', TIMESTAMP '2025-03-01', TIMESTAMP '2025-04-01']) AS as_of),
+kinds AS (SELECT unnest(['reported', 'restated']) AS kind),
+ranked AS (
+    SELECT as_of, kind, nullif(lower(regexp_replace(department, '^\s+|\s+$', '', 'g')), '') AS department, salary,
+           row_number() OVER (PARTITION BY as_of, kind, id ORDER BY timestamp DESC, log_position DESC) AS place
+    FROM commit_log, times, kinds
+    WHERE timestamp <= as_of AND (kind = 'restated' OR committed_at <= as_of))
+SELECT as_of, department,
+       count(*) FILTER (kind = 'reported') AS headcount_reported,
+       count(*) FILTER (kind = 'restated') AS headcount_restated,
+       coalesce(sum(salary) FILTER (kind = 'reported'), 0) AS payroll_reported,
+       coalesce(sum(salary) FILTER (kind = 'restated'), 0) AS payroll_restated
+FROM ranked WHERE place = 1 GROUP BY as_of, department
+"""
