@@ -4,6 +4,8 @@ import base64
 import hashlib
 import random
 
+import pyarrow as pa
+
 from tidemark.llm import decontamination, license_scan, sharding, web_archive
 from tidemark.session import run_folder
 
@@ -108,3 +110,18 @@ def test_passages_are_found_with_edits(spark):
     same = spark.createDataFrame([(n, t) for n, t in zip(ids, [passages[0], text(300), passages[1], text(300)])] + [(8, None)], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in decontamination.uncontaminated(same, benchmark).collect()) == ["7", "8", "None"]
     assert decontamination.contaminated(df, benchmark.limit(0)).count() == decontamination.contaminated(df.limit(0), benchmark).count() == 0
+
+
+def test_passages_that_share_a_phrase_or_are_very_short(spark, monkeypatch):
+    draw = random.Random(5)
+    phrase = "what is the correct answer to this question about "
+    items = [phrase + "".join(draw.choices("abcdefghij ", k=60)) for _ in range(3000)]
+    texts = [None, "", "it says yes.", " Yes ", "yes", *(f"before {items[i]} after" for i in (7, 70, 700)), phrase * 5, " ".join(items[:3])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (9000, "YES"), (9001, "")], "item_id long, text string")
+    want = {(3, 9000), (4, 9000), (5, 7), (6, 70), (7, 700), (9, 0), (9, 1), (9, 2)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(df, benchmark).collect()} == want
+    monkeypatch.setattr(decontamination, "HITS", 20_000)  # the hits of one text no longer fit at once
+    passages = decontamination.Passages([*items, "YES", ""])
+    assert {(t, i if i < 3000 else 9000) for t, i, *_ in passages.find(pa.array([t or "" for t in texts]))} == want
+    assert sorted(r.doc_id for r in decontamination.uncontaminated(df, benchmark).collect()) == [0, 1, 2, 8]

@@ -25,6 +25,10 @@ Q = 8
 EDITS = 0.08
 #: Bytes of passages searched for in one pass over the documents.
 PASS_BYTES = 8 << 20
+#: Pairs of a document's q-gram and a passage that has it, held at once.
+HITS = 1 << 21
+#: Bytes of text that are aligned with passages at once.
+ALIGNED = 1 << 20
 #: Stands for characters before and after a text.
 OUTSIDE = np.int16(-1)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -47,20 +51,22 @@ def grams(text: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(whole) - Q + 1),), "<u8", whole, strides=(1,)).copy() if len(whole) >= Q else np.zeros(0, "<u8")
 
 
-def align(passage: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
-    """Fewest edits that turn ``passage`` into a piece of ``text``, and where that piece ends.
+def align(passages: np.ndarray, lengths: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each passage into a piece of its text, and where that piece ends.
 
-    Only diagonals 0 to ``width`` count: byte i of the passage lies at i to i + width.
+    Passages and texts are rows; a passage ends at its length. Only diagonals 0 to
+    ``width`` count: byte i of a passage lies at i to i + width.
     """
-    place = np.arange(width + 1)
-    padded = np.concatenate((text, np.full(len(passage) + width + 1, OUTSIDE)))
-    row = np.zeros(width + 1, np.int64)
-    for i, letter in enumerate(passage):
-        step = row + (padded[i:i + width + 1] != letter)
-        step[:-1] = np.minimum(step[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(step - place) + place
-    end = int(row.argmin())
-    return int(row[end]), min(len(text), len(passage) + end)
+    place = np.arange(width + 1, dtype=np.int32)
+    size = passages.shape[1]
+    padded = np.pad(texts, ((0, 0), (0, max(0, size + width + 1 - texts.shape[1]))), constant_values=OUTSIDE)
+    row = np.zeros((len(passages), width + 1), np.int32)
+    for i in range(size):
+        step = row + (padded[:, i:i + width + 1] != passages[:, i:i + 1])
+        step[:, :-1] = np.minimum(step[:, :-1], row[:, 1:] + 1)
+        row = np.where((i < lengths)[:, None], np.minimum.accumulate(step - place, axis=1) + place, row)
+    end = row.argmin(axis=1)
+    return row.min(axis=1), np.minimum(texts.shape[1], lengths + end)
 
 
 class Passages:
@@ -70,7 +76,7 @@ class Passages:
         flat, ends = normal(pa.array(texts, pa.string()))
         self.texts = [flat[s:e] for s, e in zip(ends[:-1], ends[1:])]
         sizes = np.diff(ends)
-        self.budget = np.minimum((sizes * EDITS).astype(int), sizes // Q - 1)  # below zero: too short to search for
+        self.budget = np.minimum((sizes * EDITS).astype(int), sizes // Q - 1)  # below zero: too short to search for inside a text
         self.bound = sizes + 1 - Q * (self.budget + 1)
         codes = [grams(t) for t in self.texts]
         every = np.concatenate(codes) if codes else np.zeros(0, "<u8")
@@ -78,6 +84,9 @@ class Passages:
         self.codes, self.starts, self.counts = np.unique(every[order], return_index=True, return_counts=True)
         self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
         self.offset = np.concatenate([np.arange(len(c)) for c in codes] or [[]]).astype(int)[order]
+        self.short: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero((sizes > 0) & (sizes < Q)):
+            self.short.setdefault(self.texts[i].tobytes().strip(), []).append(int(i))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.codes * SPREAD >> np.uint64(42)] = True
 
@@ -88,8 +97,23 @@ class Passages:
             flat, ends = normal(part)
             for text, *place in self._find(flat, ends):
                 yield base + text, *place
+            for text in np.flatnonzero(np.diff(ends) < Q + 2) if self.short else ():
+                whole = flat[ends[text]:ends[text + 1]].tobytes()
+                start = len(whole) - len(whole.lstrip())
+                for i in self.short.get(whole.strip(), ()):
+                    yield base + int(text), i, start, start + len(whole.strip()), 0
             base += len(part)
 
+    def _bands(self, at: np.ndarray, entry: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+        """Text, passage and band of diagonals of each hit, as one number; a band holds two steps of diagonals, so each hit is in two."""
+        each = self.counts[entry]
+        hits = ragged(self.starts[entry], each)
+        at, item = np.repeat(at, each), self.item[hits]
+        text = np.searchsorted(ends, at, "right") - 1
+        band = (at - self.offset[hits] + size) // np.maximum(self.budget[item] + 1, 1)
+        keys = (text * len(self.texts) + item) << 32 | band
+        return np.concatenate((keys, keys - 1))
+
     def _find(self, flat: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         codes = grams(flat)
         at = np.flatnonzero(self.maybe[codes * SPREAD >> np.uint64(42)])
@@ -98,31 +122,52 @@ class Passages:
         entry = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         same = self.codes[entry] == codes[at]
         at, entry = at[same], entry[same]
-        each = self.counts[entry]
-        hits = ragged(self.starts[entry], each)
-        at, item = np.repeat(at, each), self.item[hits]
-        text = np.searchsorted(ends, at, "right") - 1
-        step = self.budget[item] + 1
-        band = (at - self.offset[hits] + len(flat)) // np.maximum(step, 1)
-        keys = (text * len(self.texts) + item) << 32 | band
-        bands, counts = np.unique(np.concatenate((keys, keys - 1)), return_counts=True)  # a band holds two steps of diagonals
-        item, text = (bands >> 32) % len(self.texts), (bands >> 32) // len(self.texts)
-        enough = (counts >= self.bound[item]) & (self.budget[item] >= 0)
+        if not len(at):
+            return
+        bands, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pieces = np.cumsum(self.counts[entry]) // HITS
+        for piece in np.unique(pieces):
+            own = pieces == piece
+            keys = self._bands(at[own], entry[own], ends, len(flat))
+            bands, place = np.unique(np.concatenate((bands, keys)), return_inverse=True)
+            counts = np.bincount(place, np.concatenate((counts, np.ones(len(keys), np.int64)))).astype(np.int64)
+            item, text = (bands >> 32) % len(self.texts), (bands >> 32) // len(self.texts)
+            enough = (counts >= self.bound[item]) & (self.budget[item] >= 0)
+            keep = enough | (text == text.max(initial=0))  # only the last text may get more hits
+            bands, counts, item, text, enough = bands[keep], counts[keep], item[keep], text[keep], enough[keep]
         found = set()
-        for t, i, band in zip(text[enough].tolist(), item[enough].tolist(), (bands[enough] & 0xFFFFFFFF).tolist()):
-            budget, passage = int(self.budget[i]), self.texts[i]
-            first, begin, stop = band * (budget + 1) - len(flat) - budget, int(ends[t]), int(ends[t + 1])  # edits at the edges may lie outside the band
-            place = np.full(len(passage) + 5 * budget + 2, OUTSIDE)
-            low, high = max(first, begin), min(first + len(place), stop)
-            place[low - first:high - first] = flat[low:high]
-            edits, end = align(passage, place, 4 * budget + 1)
-            if edits <= budget:
-                back = np.concatenate((np.full(budget, OUTSIDE), place[:end][::-1]))
-                size = align(passage[::-1], back, 2 * budget)[1] - budget
-                start, end = max(first + end - size - begin, 0), min(first + end, stop) - begin
-                if (t, i, start) not in found:
-                    found.add((t, i, start))
-                    yield t, i, start, end, edits
+        for t, i, first, place, edits, end in self._aligned(flat, ends, text[enough], item[enough], bands[enough] & 0xFFFFFFFF):
+            budget, passage, begin, stop = int(self.budget[i]), self.texts[i], int(ends[t]), int(ends[t + 1])
+            back = np.concatenate((np.full(budget, OUTSIDE), place[:end][::-1]))
+            (_,), (size,) = align(passage[None, ::-1], np.array([len(passage)]), back[None], 2 * budget)
+            start, end = max(first + end - (int(size) - budget) - begin, 0), min(first + end, stop) - begin
+            if (t, i, start) not in found:
+                found.add((t, i, start))
+                yield t, i, start, end, edits
+
+    def _aligned(self, flat: np.ndarray, ends: np.ndarray, text: np.ndarray, item: np.ndarray, band: np.ndarray) -> Iterator[tuple]:
+        """The candidates within their budget of edits: text, passage, where the aligned piece begins, its bytes, edits and end.
+
+        Candidates are aligned together, so that thousands of passages with a phrase in
+        common cost little more than one.
+        """
+        budgets = self.budget[item]
+        for budget in np.unique(budgets):
+            same = np.flatnonzero(budgets == budget)
+            same = same[np.argsort([len(self.texts[i]) for i in item[same]], kind="stable")]
+            while len(same):
+                room = ALIGNED // (len(self.texts[item[same[-1]]]) + 5 * budget + 2)
+                own, same = same[-max(1, room):], same[:-max(1, room)]  # the longest first
+                passages = [self.texts[i] for i in item[own]]
+                lengths = np.array([len(p) for p in passages])
+                letters = np.stack([np.pad(p, (0, lengths.max() - len(p))) for p in passages])
+                first = band[own] * (budget + 1) - len(flat) - budget  # edits at the edges may lie outside the band
+                at = first[:, None] + np.arange(lengths.max() + 5 * budget + 2)
+                inside = (at >= ends[text[own], None]) & (at < ends[text[own] + 1, None])
+                places = np.where(inside, flat[np.clip(at, 0, len(flat) - 1)], OUTSIDE)
+                edits, stops = align(letters, lengths, places, 4 * int(budget) + 1)
+                for n in np.flatnonzero(edits <= budget):
+                    yield int(text[own[n]]), int(item[own[n]]), int(first[n]), places[n], int(edits[n]), int(stops[n])
 
 
 def indexed(benchmark: DataFrame) -> Iterator[tuple[list, Passages]]:
@@ -153,8 +198,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where passages of ``benchmark`` (item_id, text) occur in ``docs`` (doc_id, text).
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` in the compared text, and
-    ``edits``. A passage may differ in EDITS of its characters. Passages below Q bytes,
-    null or empty ones and null texts match nothing. Repeated rows are reported each.
+    ``edits``. A passage may differ in EDITS of its characters. One below Q bytes says too
+    little to be looked for inside other text; it matches documents that hold nothing else.
+    Null or empty passages and null texts match nothing. Repeated rows are reported each.
     The passages are searched for in passes of about PASS_BYTES, each of which reads
     all documents.
     """

@@ -22,8 +22,8 @@ from tidemark.llm.shingles import hash_words
 from tidemark.llm.word_cache import slices
 
 BEGINNINGS = (4, 5, 6)
-#: Documents that a model is fitted on, and words and beginnings that it may use.
-CONFIRMED, UNLABELLED, MARKS = 2000, 6000, 1000
+#: Documents that a model is fitted on.
+CONFIRMED, UNLABELLED = 2000, 6000
 #: The part of the unlabelled texts with a mark that must be toxic, for the mark to be used.
 MOST = 0.6
 #: The score from which a document counts as toxic.
@@ -93,7 +93,7 @@ def choose_marks(sample: DataFrame, prior: float) -> np.ndarray:
         F.sum("confirmed").alias("c"), F.sum("unlabelled").alias("n")).where("c >= 2")
     share, rest = F.col("c") / max(1, totals.p), (F.col("n") + 1) / (totals.u + 1)
     best = counts.withColumn("excess", (share - rest) / F.sqrt(rest / max(1, totals.p))).where((F.col("excess") > 3) & (prior * share >= MOST * F.col("n") / max(1, totals.u)))
-    rows = best.orderBy(F.desc("excess"), "mark").limit(MARKS).select("mark").collect()
+    rows = best.select("mark").collect()  # from a sample of bounded size
     return np.sort(np.array([r.mark for r in rows], np.int64).view(np.uint64))
 
 
