@@ -13,9 +13,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Words held at once, a power of two. Each takes about 25 bytes and its ids.
-CACHED_WORDS = 1 << 22
+CACHED_WORDS = 1 << 20
 #: A random number for each byte, and an odd multiplier for the places in a word.
 BYTES = np.random.default_rng(20240302).integers(0, 1 << 64, 256, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -92,7 +92,7 @@ class WordTable:
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
         if 2 * (known + len(keys)) > len(self.keys):
-            size = 1 << (4 * (known + len(keys))).bit_length()
+            size = 1 << (2 * (known + len(keys))).bit_length()
             held = self.keys != 0
             old_keys, old_index = self.keys[held], self.index[held]
             self.keys, self.index = np.zeros(size, np.uint64), np.zeros(size, np.int32)
