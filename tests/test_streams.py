@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -9,7 +10,7 @@ from tidemark.operators import keyed, messages
 from tidemark.plans import landing_jobs, message_jobs
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
-from tidemark.streaming import file_stream, message_stream
+from tidemark.streaming import file_stream, keyed_sink, message_stream
 
 
 def _rows(df):
@@ -139,7 +140,9 @@ def test_files_with_old_dates_are_read_after_a_restart(spark, tmp_path):
     assert {r.object_key for r in spark.read.parquet(f"{run}/out").collect()} == {"new.csv", "old.csv"}
 
 
-def test_the_earliest_message_wins_in_any_batch_order(spark, sf0001):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_the_earliest_message_wins_in_any_batch_order(spark, sf0001, monkeypatch, compact_every):
+    monkeypatch.setattr(keyed_sink, "COMPACT_EVERY", compact_every)
     topic = read_table(spark, sf0001, "topic_messages")
     loader = message_stream.first_seen_loader(run_folder(spark, "test_newest_first"))
     cuts = topic.select(F.percentile_approx("timestamp", [0.3, 0.6])).first()[0]

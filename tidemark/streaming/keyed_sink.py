@@ -21,6 +21,7 @@ hot key is combined map-side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -104,11 +105,12 @@ class FirstSeenLoader:
 
     def _seen_before(self, like: DataFrame, epoch: int, compacted: int) -> DataFrame:
         """The log of the batches before ``epoch``, those before ``compacted`` in their compacted form; columns as ``like``, and ``part``."""
-        folders = [f"{self.root}/seen/epoch={n}" for n in range(compacted, epoch)]
-        if compacted:
-            folders.append(f"{self.root}/compact/upto={compacted}")
+        folders = {"seen": [f"epoch={n}" for n in range(compacted, epoch)], "compact": [f"upto={compacted}"] if compacted else []}
         schema = StructType([*like.schema.fields, StructField("part", IntegerType())])
-        return like.sparkSession.read.schema(schema).parquet(*folders)
+        logs = [like.sparkSession.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+                .parquet(*[f"{self.root}/{kind}/{name}" for name in names]).select(schema.fieldNames())
+                for kind, names in folders.items() if names]
+        return reduce(DataFrame.union, logs)
 
     def seen(self, spark: SparkSession) -> DataFrame | None:
         """Target rows of every key loaded so far, one per key."""
