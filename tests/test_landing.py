@@ -5,6 +5,7 @@ from collections import Counter
 from tests import brute
 from tidemark.plans import landing_jobs
 from tidemark.schema import EMPLOYEE_COLUMNS
+from tidemark.sources import landing
 
 
 def test_csv_scan_matches_python_csv(spark, data_dir):
@@ -13,6 +14,25 @@ def test_csv_scan_matches_python_csv(spark, data_dir):
     assert got == brute.csv_records(brute.table(data_dir, "landing_objects"))
 
 
+def test_large_objects_are_parsed_in_runs_with_the_same_rows(spark, data_dir):
+    objects = landing_jobs.objects(spark, data_dir)
+    whole = Counter(map(tuple, landing.scan_landing(objects).collect()))
+    assert Counter(map(tuple, landing.scan_landing(objects, large=0, run_records=7).collect())) == whole
+
+
+def test_runs_keep_blank_lines_quotes_and_malformed_records_apart(spark):
+    header = ",".join(EMPLOYEE_COLUMNS)
+    # Made up for the test: quoted line breaks, a stray quote, one left open, blank lines and CRLF ends.
+    lines = ['1,"a\n\nb",,,,,,,,', "", '2,x"y,,,,,,,,', '3,"open,,,,,,,,', "\r", '4,"say ""hi""\r\n",,,,,,,,\r', "5,short", "6,,,,,,,,,"]
+    bodies = ["\n\n" + "\n".join([header, *lines]), "\n".join([header, *lines[::-1], "", ""]), header, "", "\n"]
+    rows = [(str(n), bytearray(b.encode()), len(b)) for n, b in enumerate([*bodies, "\ufeff" + bodies[0]])] + [("bad", bytearray(b"\xff\n"), 2)]
+    objects = spark.createDataFrame(rows, "object_key string, body binary, size long")
+    whole = Counter(map(tuple, landing.scan_csv_objects(objects).collect()))
+    assert whole.total() >= 12
+    for size in (1, 2, 3, 100):
+        assert Counter(map(tuple, landing.scan_large_objects(objects, size).collect())) == whole
+
+
 def test_skip_bad_files_statuses(spark, data_dir):
     got = {r.object_key: (r.status, r.rows_read, r.rows_rejected, r.extra_columns)
            for r in landing_jobs.skip_bad_files(spark, data_dir).collect()}

@@ -17,6 +17,9 @@ from tidemark.schema import EMPLOYEE_COLUMNS
 
 # Keys the relay treats as CSV: ending in '.csv' exactly (case-sensitive), at any folder depth.
 CSV_SUFFIX = ".csv"
+# Objects above this many bytes are parsed by several tasks, each taking runs of so many records.
+LARGE_OBJECT_BYTES = 32 << 20
+RUN_RECORDS = 50_000
 
 
 def current_versions(objects: DataFrame) -> DataFrame:
@@ -74,18 +77,43 @@ def split_objects(bodies: DataFrame, expected: list[str] = EMPLOYEE_COLUMNS) ->
     once = evaluate_once(bodies, keep, [
         valid.alias("valid_utf8"),
         F.when(valid, csvtext.records(csvtext.without_bom(raw))).alias("all_records")])
-    split = (once
-             .withColumn("header", F.when(F.col("valid_utf8"), F.coalesce(F.transform(
-                 csvtext.fields(F.get(F.col("all_records"), 0)),
-                 lambda f: F.coalesce(csvtext.unquote(f), F.lit(""))), F.array().cast("array<string>"))))
-             .withColumn("records", F.slice(F.col("all_records"), 2, 1 << 30))
-             .drop("all_records"))
+    return (bind_header(once, F.get(F.col("all_records"), 0), expected)
+            .withColumn("records", F.slice(F.col("all_records"), 2, 1 << 30))
+            .drop("all_records"))
+
+
+def bind_header(df: DataFrame, first: Column, expected: list[str]) -> DataFrame:
+    """Add ``header``, ``header_ok`` and ``extra_names`` (see :func:`split_objects`) from each object's first record."""
     wanted = F.array(*[F.lit(n) for n in expected])
-    return (split
+    return (df
+            .withColumn("header", F.when(F.col("valid_utf8"), F.coalesce(F.transform(
+                csvtext.fields(first), lambda f: F.coalesce(csvtext.unquote(f), F.lit(""))), F.array().cast("array<string>"))))
             .withColumn("header_ok", F.forall(wanted, lambda n: F.array_contains(F.col("header"), n)))
             .withColumn("extra_names", F.array_except(F.col("header"), wanted)))
 
 
+def split_large_objects(bodies: DataFrame, run_records: int = RUN_RECORDS) -> DataFrame:
+    """Like :func:`split_objects`, with a row for each run of records, dealt out to all tasks.
+
+    ``before`` is the number of the object's records in earlier runs. The task that reads
+    an object only finds where its runs end; objects that are not valid UTF-8 have no rows.
+    """
+    raw = F.col("body").cast("string")
+    valid = F.is_valid_utf8(raw)
+    once = evaluate_once(bodies, ["object_key"], [
+        valid.alias("valid_utf8"), F.when(valid, csvtext.runs(csvtext.without_bom(raw), run_records)).alias("runs")])
+    first = evaluate_once(once, once.columns, [csvtext.first_record(F.get("runs", 0)).alias("first")])
+    headed = bind_header(first, F.col("first"), EMPLOYEE_COLUMNS).drop("first")
+    # With a number given, adaptive execution leaves the partitions apart: they are small, but slow to parse.
+    tasks = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (headed.select(*[c for c in headed.columns if c != "runs"], F.posexplode("runs").alias("run", "text"))
+             .repartition(tasks, "object_key", "run"))
+    is_first = F.col("run") == 0
+    return evaluate_once(dealt, [c for c in dealt.columns if c not in ("run", "text")], [
+        F.when(is_first, F.lit(0)).otherwise(F.col("run").cast("bigint") * run_records - 1).alias("before"),
+        F.slice(csvtext.records(F.col("text")), F.when(is_first, 2).otherwise(1), F.lit(1 << 30)).alias("records")])
+
+
 def exploded_records(split: DataFrame) -> DataFrame:
     """One row per record of readable objects: ``record_no`` from 1, ``fields``, ``field_ok``."""
     rows = (split.where(F.col("valid_utf8") & F.col("header_ok"))
@@ -114,6 +142,12 @@ def scan_csv_objects(bodies: DataFrame, extra: list[str] | None = None) -> DataF
     return records_of(split_objects(bodies.select("object_key", "body")), extra)
 
 
+def scan_large_objects(bodies: DataFrame, run_records: int = RUN_RECORDS) -> DataFrame:
+    """The rows of :func:`scan_csv_objects`, with each object parsed by several tasks."""
+    rows = records_of(split_large_objects(bodies, run_records), keep=["before"])
+    return rows.withColumn("record_no", F.col("record_no") + F.col("before")).drop("before")
+
+
 def records_of(split: DataFrame, extra: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """The records of objects already split by :func:`split_objects` (see :func:`scan_csv_objects`).
 
@@ -123,9 +157,15 @@ def records_of(split: DataFrame, extra: list[str] | None = None, keep: list[str]
     return rows.select("object_key", "record_no", *(keep or []), *bind_by_header(rows, EMPLOYEE_COLUMNS + (extra or [])))
 
 
-def scan_landing(objects: DataFrame) -> DataFrame:
-    """Text records of every current landing CSV object."""
-    return scan_csv_objects(current_csv_bodies(objects))
+def scan_landing(objects: DataFrame, large: int = LARGE_OBJECT_BYTES, run_records: int = RUN_RECORDS) -> DataFrame:
+    """Text records of every current landing CSV object (see :func:`scan_csv_objects`).
+
+    Objects of up to ``large`` bytes are parsed where they are read. Larger ones are cut
+    into runs of ``run_records`` records, which several tasks parse. The rows are the same.
+    """
+    bodies, size = current_csv_bodies(objects), F.col("size")
+    return scan_csv_objects(bodies.where((size <= large) | size.isNull())).unionByName(
+        scan_large_objects(bodies.where(size > large), run_records))
 
 
 def extra_header_names(objects: DataFrame) -> DataFrame:
