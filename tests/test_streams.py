@@ -49,6 +49,15 @@ def test_replayed_micro_batch_leaves_target_unchanged(spark, sf0001):
     assert rejects == messages.rejects(topic).count()
 
 
+def test_batches_without_new_keys_count_as_zero_emitted_rows(spark, sf0001):
+    topic = read_table(spark, sf0001, "topic_messages")
+    loader = message_stream.first_seen_loader(run_folder(spark, "test_metrics"), collect_metrics=True)
+    for epoch, batch in enumerate([topic, topic, topic.limit(0)]):
+        loader(batch, epoch)
+    everything, keys = topic.count(), message_jobs.dedup_first_seen(spark, sf0001).count()
+    assert [(m["input_rows"], m["emitted_rows"]) for m in loader.metrics] == [(everything, keys), (everything, 0), (0, 0)]
+
+
 def test_load_stream_keeps_untouched_target_rows(spark, sf0001):
     out = _rows(message_stream.message_load_stream(spark, sf0001))
     batch = _rows(keyed.upsert(read_table(spark, sf0001, "target_items"),

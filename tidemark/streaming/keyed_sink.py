@@ -24,7 +24,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -49,7 +49,7 @@ class FirstSeenLoader:
     target before the first batch (empty when None), and ``schema`` the target's
     layout, used when nothing at all was loaded. With ``collect_metrics``,
     ``metrics`` gets each batch's input rows and its emitted rows (new keys, and keys
-    for which an earlier row turned up), the latter observed while they are written.
+    for which an earlier row turned up), the latter counted in the files written.
     ``put``, if given, gets each batch's emitted rows as target rows, to write them to a
     key-value store as well (see ``keyed_table.put_items``); a replayed batch gives the
     same rows again.
@@ -83,16 +83,16 @@ class FirstSeenLoader:
             log = self._seen_before(firsts, epoch, epoch - epoch % COMPACT_EVERY).where(F.col("part").isin(parts))
             seen = log.groupBy(self.key).agg(F.min(place).alias("_seen"))
             new = firsts.join(seen, self.key, "left").where(F.col("_seen").isNull() | (place < F.col("_seen"))).drop("_seen")
-        emitted = Observation(f"emitted_{epoch}")
-        if self.collect_metrics:
-            new = new.observe(emitted, F.count(F.lit(1)).alias("rows"))
         self._write(new, f"seen/epoch={epoch}")
+        emitted = None
+        if self.put or self.collect_metrics:
+            emitted = spark.read.schema(firsts.schema).parquet(f"{self.root}/seen/epoch={epoch}")
         if self.put:
-            self.put(self.to_target(spark.read.schema(firsts.schema).parquet(f"{self.root}/seen/epoch={epoch}")))
+            self.put(self.to_target(emitted))
         for df in kept:
             df.unpersist()
         if self.collect_metrics:
-            self.metrics.append({"epoch": epoch, "input_rows": batch.count(), "emitted_rows": emitted.get["rows"]})
+            self.metrics.append({"epoch": epoch, "input_rows": batch.count(), "emitted_rows": emitted.count()})
 
     def _earliest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, self.order, [self.key, *self.order, *(v for v in self.values if v not in self.order)])

@@ -94,8 +94,8 @@ def replay_folder(spark: SparkSession, source_folder: str, run: str, write_wave,
     """Feed ``waves`` in turn into ``source_folder`` and run each to completion on one checkpoint.
 
     ``write_wave(wave, folder)`` appends one wave's messages as new files. Returns
-    one row per run: run, wave, input_rows, emitted_rows (observed as the
-    first-seen rows are written) and target_rows, the target's size afterwards:
+    one row per run: run, wave, input_rows, emitted_rows (counted in the files
+    of first-seen rows) and target_rows, the target's size afterwards:
     the target starts empty and only gains keys.
     """
     loader = first_seen_loader(run, collect_metrics=True)
