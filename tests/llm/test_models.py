@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import jobs, quality_ranking, toxicity
@@ -40,6 +41,26 @@ def test_quality_threshold_does_not_depend_on_the_sample(spark, monkeypatch):
     assert np.isclose(quality_ranking.weighted_quantile(x, np.ones(50), 0.14), np.quantile(x, 0.14))
 
 
+def test_quality_model_compares_all_labelled_documents(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = []
+    for i in range(900):  # made-up texts: one in five is poor, with more capitals and repeats
+        good = i % 5 > 0
+        words = [f"{'WORD' if draw.random() < (0.3 if good else 0.5) else 'word'}{draw.randrange(90 if good else 40)}" for _ in range(60)]
+        rows.append((i, " ".join(words), int(good)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    good = np.array([r[2] == 1 for r in rows])
+    for most in (4000, 50):
+        monkeypatch.setattr(quality_ranking, "EXAMPLES", most)
+        model = quality_ranking.fit(df.select("doc_id", "text"), df.select("doc_id", "quality"))
+        steps = model.steps(quality_ranking.style(pa.array([r[1] for r in rows]))).astype(float)
+        rank = steps @ model.weights
+        assert (rank < model.threshold).sum() == (rank < np.quantile(rank, 0.2)).sum(), most
+        miss = 1 / (1 + np.exp(rank[good][:, None] - rank[~good]))
+        slope = (miss.mean(axis=0) @ steps[~good] / (~good).sum() - miss.mean(axis=1) @ steps[good] / good.sum()) + 1e-3 * model.weights
+        assert np.abs(slope).max() < 1e-4, most  # the loss over all 129,600 pairs is at its lowest
+
+
 def test_models_without_labels_reject_nothing(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (None, ""), (1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

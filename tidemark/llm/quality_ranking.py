@@ -3,13 +3,13 @@
 A document is described by how it is written (capitals, symbols, repeats, word lengths),
 not by what it says. A Bradley-Terry model learns from pairs of a preferred and a
 rejected document: the chance that one is preferred is the logistic curve of the
-difference of their scores, so weights are fitted by logistic loss on feature
-differences. The threshold between kept and rejected text is a quantile of the scores.
+difference of their scores. Every preferred document is compared with every rejected one:
+Spark sums the documents up by their score, and the sums of two scores stand for all pairs
+between them. The threshold between kept and rejected text is a quantile of the scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.labelled import sample_ids, texts_of
+from tidemark.llm.components import saved
 from tidemark.llm.shingles import hash_words
+from tidemark.llm.whitening import matrix, total
 from tidemark.llm.word_cache import is_letter, slices, utf8
+from tidemark.session import run_folder
 
-#: Labelled documents of each kind that a model is fitted on, and pairs drawn from them.
-EXAMPLES, PAIRS = 4000, 60_000
+#: Labelled documents that a task sums up at a time; all are used, whatever this is.
+EXAMPLES = 4000
+#: Steps of the score at which documents are summed up for comparison.
+LEVELS = 256
 #: The score given to documents right at the threshold.
 AT_THRESHOLD = 0.7
 #: Each measure is cut at this many quantiles, so that its effect need not be a straight line.
@@ -77,60 +81,141 @@ class Model:
         """For each measure and cut, whether the measure lies above it."""
         return (measures[:, :, None] > self.cuts).reshape(len(measures), -1).astype(np.float32)
 
+    def rank(self, measures: np.ndarray) -> np.ndarray:
+        return self.steps(measures) @ self.weights
+
+    def limits(self) -> tuple[float, float]:
+        """The lowest and highest rank that any document can have."""
+        reached = np.cumsum(self.weights.reshape(self.cuts.shape), axis=1)
+        return float(np.minimum(reached.min(axis=1), 0).sum()), float(np.maximum(reached.max(axis=1), 0).sum())
+
     def score(self, texts: pa.Array) -> np.ndarray:
-        rank = self.steps(style(texts)) @ self.weights
+        rank = self.rank(style(texts))
         z = self.slope * (rank - self.threshold) + np.log(AT_THRESHOLD / (1 - AT_THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_ranking(better: np.ndarray, worse: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> np.ndarray:
-    """Weights under which rows of ``better`` score above their partners in ``worse``."""
-    difference = better - worse
-    w, mean, spread = (np.zeros(difference.shape[1]) for _ in range(3))
-    for step in range(1, steps + 1):
-        miss = 1 / (1 + np.exp(difference @ w.astype(difference.dtype)))  # how unlikely the model holds each preference
-        slope = -(miss @ difference) / len(difference) + decay * w
-        mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
-        w = w - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+def measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``x`` for every labelled document: 1 if preferred or 0 if rejected, then its measures."""
+    kinds = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("kind")).distinct()
+    measures = F.arrow_udf(lambda texts: pa.array(style(texts).tolist(), pa.list_(pa.float64())), "array<double>")
+    rows = docs.select("doc_id", measures(F.coalesce("text", F.lit(""))).alias("measures"))  # measures are short, so these are joined, not texts
+    return rows.join(kinds, "doc_id").select(F.concat(F.array("kind"), "measures").alias("x"))
+
+
+def find_cuts(rows: DataFrame) -> np.ndarray | None:
+    """CUTS quantiles of each measure over all ``rows``, where both kinds count alike; None if one is missing.
+
+    Measures are counted by their first ten binary digits.
+    """
+    kind, value = F.col("kind"), F.col("value")
+    unit = F.pow(F.lit(2.0), F.floor(F.log2(value)) - 9)
+    counts = (rows.select(F.col("x")[0].alias("kind"), F.posexplode(F.expr("slice(x, 2, size(x) - 1)")).alias("measure", "value"))
+              .groupBy("measure", F.coalesce(F.round(value / unit) * unit, F.lit(0.0)).alias("value"))
+              .agg(F.sum(kind), F.sum(1 - kind)).collect())
+    measure, value, good, poor = np.array(counts, float).reshape(-1, 4).T
+    if not good.any() or not poor.any():
+        return None
+    weights = good * poor[measure == 0].sum() + poor * good[measure == 0].sum()
+    shares = np.linspace(0, 1, CUTS + 1)[:-1]
+    return np.stack([weighted_quantile(value[measure == m], weights[measure == m], shares) for m in np.unique(measure)])
+
+
+def fit_ranking(rows: DataFrame, cuts: np.ndarray, decay: float = 1e-3, most: int = 50) -> np.ndarray:
+    """Weights under which preferred documents score above rejected ones, by Newton's method.
+
+    The loss is the mean, over all pairs of a preferred and a rejected document, of how
+    unlikely the model holds the preference, as a logarithm, plus ``decay`` halves of the
+    squared weights. Documents count at the mean score of their level.
+    """
+    size, examples = cuts.size, EXAMPLES
+
+    def by_level(model: Model, part):
+        """The sum of ``part(steps, level)`` over the documents; levels of preferred ones follow those of rejected ones."""
+        low, high = model.limits()
+
+        def add(x: np.ndarray) -> np.ndarray:
+            out = 0
+            for some in np.split(x, range(examples, len(x), examples)):
+                steps = model.steps(some[:, 1:])
+                level = (steps @ model.weights - low) * (LEVELS / max(high - low, 1e-9))
+                out = out + part(steps, np.clip(level.astype(int), 0, LEVELS - 1) + LEVELS * (some[:, 0] > 0))
+            return out
+        return add
+
+    def sums(steps: np.ndarray, level: np.ndarray) -> np.ndarray:
+        order = np.argsort(level, kind="stable")
+        found, first = np.unique(level[order], return_index=True)
+        out = np.zeros((2 * LEVELS, size + 1), np.int64)
+        out[found] = np.add.reduceat(np.insert(steps[order], 0, 1, axis=1), first, axis=0)
+        return out
+
+    w, step, least, state = np.zeros(size), np.zeros(size), np.inf, None
+    for _ in range(most):
+        model = Model(cuts, w + step, 0.0, 1.0)
+        found = total(rows, by_level(model, sums), (2, LEVELS, size + 1), "long")
+        share = found / found[:, :, 0].sum(axis=1)[:, None, None]
+        score = found[:, :, 1:] @ model.weights / np.maximum(found[:, :, 0], 1)
+        ahead = score[1][:, None] - score[0]
+        loss = share[1, :, 0] @ np.logaddexp(0, -ahead) @ share[0, :, 0] + decay / 2 * model.weights @ model.weights
+        if loss > least:  # too far
+            step = step / 2
+            if np.abs(step).max() < 1e-6:
+                break
+            continue
+        gain, w, least = least - loss, model.weights, loss
+        if gain < 1e-7:
+            break
+        miss = 1 / (1 + np.exp(ahead))
+        slope = share[0, :, 1:].T @ (share[1, :, 0] @ miss) - share[1, :, 1:].T @ (miss @ share[0, :, 0]) + decay * w
+        bend = miss * (1 - miss)
+        weight = np.concatenate((share[1, :, 0] @ bend / found[0, :, 0].sum(), bend @ share[0, :, 0] / found[1, :, 0].sum()))
+        own = total(rows, by_level(model, lambda steps, level: (steps * weight[level][:, None]).T @ steps), (size, size))
+        between = share[1, :, 1:].T @ bend @ share[0, :, 1:]
+        step = -np.linalg.solve(own - between - between.T + decay * np.eye(size), slope)
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Model | None:
+def find_threshold(rows: DataFrame, model: Model) -> float:
+    """The rank below which as large a share of all ``rows`` lies as was rejected.
+
+    Ranks are counted at 4,096 places, then twice more at as many around the one found.
+    The threshold is a trace lower, so that documents that share this very rank are all kept.
+    """
+    rank = F.arrow_udf(lambda x: pa.array(model.rank(matrix(x)[:, 1:])), "double")
+    ranks = rows.select(F.col("x")[0].alias("kind"), rank("x").alias("rank"))
+    rejected = 1 - ranks.agg(F.avg("kind")).first()[0]
+    low, high = model.limits()
+    for _ in range(3):
+        unit = max(high - low, 1e-12) / 4096
+        place = F.round((F.greatest(F.lit(low), F.least(F.lit(high), "rank")) - low) / unit)
+        places, counts = np.array(ranks.groupBy(place).count().collect(), float).T
+        found = low + unit * float(weighted_quantile(places, counts, rejected))
+        low, high = found - unit, found + unit
+    return low
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 preferred, 0 rejected).
 
-    Fitted on at most EXAMPLES documents of each kind, chosen by a hash of their ids.
-    The threshold is the quantile of the scores that leaves the rejected share below.
-    For both, a document counts for as many labelled ones of its kind as it stands for.
-    None when either kind is missing: then nothing can be ranked.
+    Fitted on every labelled document. The threshold is the quantile of their scores that
+    leaves the rejected share below. None when either kind is missing: then nothing can be ranked.
     """
-    labelled = dict(labels.where("quality in (0, 1)").groupBy("quality").agg(F.countDistinct("doc_id")).collect())
-    kinds = [sample_ids(labels.where(F.col("quality") == kind).select("doc_id"), EXAMPLES).withColumn("quality", F.lit(kind)) for kind in (0, 1)]
-    measures = F.arrow_udf(lambda texts: pa.array(style(texts).tolist(), pa.list_(pa.float64())), "array<double>")
-    rows = texts_of(docs, kinds[0].union(kinds[1])).select("doc_id", "quality", measures("text").alias("x")).orderBy("doc_id").collect()
-    x, good = np.array([r.x for r in rows]), np.array([r.quality == 1 for r in rows], bool)
-    if not good.any() or good.all():
+    rows = saved(measured(docs, labels), f"{run_folder(docs.sparkSession, 'quality')}/measures")
+    cuts = find_cuts(rows)
+    if cuts is None:
         return None
-    cuts = np.quantile(np.concatenate((balanced(x[good]), balanced(x[~good]))), np.linspace(0, 1, CUTS + 1)[:-1], axis=0).T
-    model = Model(cuts, np.zeros(0), 0.0, 1.0)
-    steps, random = model.steps(x), np.random.default_rng(seed)
-    better, worse = random.choice(np.flatnonzero(good), PAIRS), random.choice(np.flatnonzero(~good), PAIRS)
-    model.weights = fit_ranking(steps[better], steps[worse])
-    rank = steps @ model.weights
-    stands_for = np.where(good, *(max(1.0, labelled[kind] / EXAMPLES) for kind in (1, 0)))
-    model.threshold = weighted_quantile(rank, stands_for, stands_for[~good].sum() / stands_for.sum())
+    model = Model(cuts, fit_ranking(rows, cuts), 0.0, 1.0)
+    model.threshold = find_threshold(rows, model)
     return model
 
 
-def weighted_quantile(x: np.ndarray, weights: np.ndarray, share: float) -> float:
-    """The value below which ``share`` of the weight lies, between two values in proportion."""
+def weighted_quantile(x: np.ndarray, weights: np.ndarray, share: float | np.ndarray) -> np.ndarray:
+    """The quantile at ``share`` of the values ``x``, each repeated as often as its weight says."""
     order = np.argsort(x)
-    own = weights[order]
-    return float(np.interp(share, (np.cumsum(own) - own) / (own.sum() - own[-1]), x[order]))
-
-
-def balanced(x: np.ndarray) -> np.ndarray:
-    """A thousand rows of ``x`` at even distances, so that both kinds count alike."""
-    return x[np.linspace(0, len(x) - 1, 1000).astype(int)]
+    ends = np.cumsum(weights[order])
+    places = np.stack((ends - weights[order], ends - 1), axis=1).ravel()
+    return np.interp(share * (ends[-1] - 1), places, np.repeat(x[order], 2))
 
 
 def score(text: Column, model: Model | None) -> Column:
