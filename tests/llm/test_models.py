@@ -41,13 +41,27 @@ def test_quality_threshold_does_not_depend_on_the_sample(spark, monkeypatch):
     assert np.isclose(quality_ranking.weighted_quantile(x, np.ones(50), 0.14), np.quantile(x, 0.14))
 
 
-def test_quality_model_compares_all_labelled_documents(spark, monkeypatch):
+def graded_texts():
+    """Made-up texts (doc_id, text, quality): one in five is poor, with more capitals and repeats."""
     draw = random.Random(3)
     rows = []
-    for i in range(900):  # made-up texts: one in five is poor, with more capitals and repeats
+    for i in range(900):
         good = i % 5 > 0
         words = [f"{'WORD' if draw.random() < (0.3 if good else 0.5) else 'word'}{draw.randrange(90 if good else 40)}" for _ in range(60)]
         rows.append((i, " ".join(words), int(good)))
+    return rows
+
+
+def test_quality_stage_drops_as_many_documents_as_labels_reject(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame(graded_texts(), "doc_id long, text string, quality int")
+    df.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    for most in (4000, 50):
+        monkeypatch.setattr(quality_ranking, "EXAMPLES", most)
+        assert corpus_pipeline.keep_good(spark, df.select("doc_id", "text"), str(tmp_path)).count() == 720, most
+
+
+def test_quality_model_compares_all_labelled_documents(spark, monkeypatch):
+    rows = graded_texts()
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     good = np.array([r[2] == 1 for r in rows])
     for most in (4000, 50):
