@@ -75,6 +75,23 @@ def test_quality_model_compares_all_labelled_documents(spark, monkeypatch):
         assert np.abs(slope).max() < 1e-4, most  # the loss over all 129,600 pairs is at its lowest
 
 
+def test_toxicity_model_learns_from_every_document(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(9000):  # made-up words; one text in three is toxic and holds one of 100 stand-ins for insults
+        words = [f"w{''.join(draw.choices('abcdefgh', k=4))}" for _ in range(12)]
+        rows.append((i, " ".join(words + [f"x{''.join(chr(97 + int(d)) for d in str(draw.randrange(100, 200)))}"] * (i % 3 == 0)), int(i % 3 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = []
+    for shift in (0, 1_000_000):  # other ids, so that no choice of documents by id could give the same model
+        ids = df.withColumn("doc_id", F.col("doc_id") + shift)
+        models.append(toxicity.fit_labels(ids.select("doc_id", "text"), ids.select("doc_id", "toxic")))
+    assert np.array_equal(models[0].known, models[1].known)
+    assert np.allclose(models[0].weights, models[1].weights, atol=1e-3)
+    right = df.where((toxicity.score(F.col("text"), models[0]) >= toxicity.TOXIC).cast("int") == F.col("toxic")).count()
+    assert right > 8900
+
+
 def test_models_without_labels_reject_nothing(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (None, ""), (1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -1,21 +1,11 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Parts of the labelled documents, for fitting and judging classifiers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The part, from 0, that a document falls into: the CRC-32 of its id as text."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds)).cast("int")
-
-
-def sample_ids(ids: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` of the ids, the same ones on every run, without regard to their order."""
-    return ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-
-
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of a bounded set of ids, beside its other columns. Only the ids travel to the documents."""
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id")

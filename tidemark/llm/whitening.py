@@ -47,17 +47,22 @@ def matrix(vectors: pa.Array) -> np.ndarray:
 
 def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], kind: str = "double") -> np.ndarray:
     """The sum, over all batches of the column ``x``, of what ``part`` makes of each."""
+    return batch_total(vectors.select("x"), lambda batch: part(matrix(batch.column(0))), shape, kind)
+
+
+def batch_total(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], kind: str = "double") -> np.ndarray:
+    """The sum, over all batches of ``rows``, of what ``part`` makes of each."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
         for batch in batches:
             if len(batch):
-                own = part(matrix(batch.column(0))).ravel()
+                own = part(batch).ravel()
                 sums = own if sums is None else sums + own
         if sums is not None:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums)], names=["place", "value"])
 
     sums = np.zeros(int(np.prod(shape)), "int64" if kind == "long" else "float64")
-    for place, value in vectors.select("x").mapInArrow(add, f"place int, value {kind}").groupBy("place").agg(F.sum("value")).collect():
+    for place, value in rows.mapInArrow(add, f"place int, value {kind}").groupBy("place").agg(F.sum("value")).collect():
         sums[place] = value
     return sums.reshape(shape)
 
