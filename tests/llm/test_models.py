@@ -92,6 +92,17 @@ def test_toxicity_model_learns_from_every_document(spark):
     assert right > 8900
 
 
+def test_texts_without_a_confirmed_id_are_dropped_before_a_shuffle(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    docs = docs.union(docs.where("doc_id = 10"))
+    confirmed = docs.select("doc_id").where("doc_id % 10 = 0").distinct()
+    kept = toxicity.perhaps_among(docs, confirmed)
+    assert kept.columns == docs.columns
+    assert kept.count() < 2100
+    assert kept.join(confirmed, "doc_id", "left_semi").count() == 2000  # all 1,999, one of them twice
+    assert toxicity.perhaps_among(docs, confirmed.limit(0)).count() == 0
+
+
 def test_models_without_labels_reject_nothing(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (None, ""), (1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -31,6 +31,8 @@ MOST = 0.6
 LEAST = 1e-4
 #: The score from which a document counts as toxic.
 TOXIC = 0.5
+#: Rows, of 64 bits each, that tell tasks at most which ids may be confirmed.
+ROWS_OF_BITS = 1 << 18
 
 
 def distinct(x: np.ndarray) -> np.ndarray:
@@ -91,6 +93,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others.
+
+    Every task gets a table with one bit set for each id, by its hash. The table has a
+    fixed size at most; with very many ids, more of the others pass.
+    """
+    kind = docs.schema["doc_id"].dataType
+    row = F.pmod(F.xxhash64("doc_id"), F.lit(ROWS_OF_BITS))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")
+    table = ids.select(F.col("doc_id").cast(kind)).groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    found = docs.select("*", row.alias("own_row"), bit.alias("own_bit")).join(
+        F.broadcast(table), F.expr("own_row = row AND own_bit & bits != 0"), "left_semi")
+    return found.select(docs.columns)
+
+
 def choose_marks(docs: DataFrame, toxic: DataFrame, prior: float) -> np.ndarray:
     """The marks whose share among confirmed texts most exceeds that among all, in standard errors.
 
@@ -172,7 +189,8 @@ def fit(docs: DataFrame, confirmed: DataFrame, prior: float) -> Model:
     """
     confirmed = confirmed.select("doc_id").distinct()
     prior = min(max(prior, 1e-3), 0.5)
-    known = choose_marks(docs, docs.join(confirmed, "doc_id", "left_semi"), prior)
+    toxic = perhaps_among(docs, confirmed).join(confirmed, "doc_id", "left_semi")  # so that hardly any other texts are shuffled
+    known = choose_marks(docs, toxic, prior)
     if not len(known):
         return Model(known, np.zeros(0), float(np.log(prior / (2 - prior))))
     rows = saved(described(docs, confirmed, known), f"{run_folder(docs.sparkSession, 'toxicity')}/marks")
