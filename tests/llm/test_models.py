@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.llm import jobs, quality_ranking, toxicity
+from tidemark.llm.components import saved
 from tidemark.sources.tables import read_table
 
 
@@ -103,6 +104,20 @@ def test_texts_without_a_confirmed_id_are_dropped_before_a_shuffle(spark):
     assert toxicity.perhaps_among(docs, confirmed.limit(0)).count() == 0
 
 
+def test_steps_of_the_toxicity_model_shuffle_nothing(spark, tmp_path):
+    sets = [([0], 60, 50), ([1], 300, 10), ([0, 1], 20, 15), ([], 620, 0)]
+    rows = saved(spark.createDataFrame(sets, "marks array<int>, n long, toxic long").repartition(4), str(tmp_path / "marks"))
+    spark.sparkContext.setJobGroup("steps", "fit of a small model")
+    try:
+        weights, _ = toxicity.fit_weights(rows, 2, 0.1, steps=20)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("steps") for stage in tracker.getJobInfo(job).stageIds]
+    assert 20 <= len(stages) <= 25  # one for each step, and those that count the texts
+    assert weights[0] > weights[1] >= 0
+
+
 def test_models_without_labels_reject_nothing(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (None, ""), (1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

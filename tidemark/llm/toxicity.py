@@ -168,7 +168,7 @@ def fit_weights(rows: DataFrame, size: int, prior: float, steps: int = 150, rate
             slopes = [np.append(np.bincount(mark, miss[row], size), miss.sum())
                       for miss in ((unlabelled - positive) * chance, positive * (chance - 1))]
             return np.concatenate(([(unlabelled - positive) @ np.logaddexp(0, on)], *slopes))
-        return np.split(batch_total(rows, part, (2 * size + 3,)), [1, size + 2])
+        return np.split(batch_total(rows, part, (2 * size + 3,), few=True), [1, size + 2])
 
     w, b = np.zeros(size), np.log(prior / (1 - prior))
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)

@@ -50,8 +50,13 @@ def total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], shape: t
     return batch_total(vectors.select("x"), lambda batch: part(matrix(batch.column(0))), shape, kind)
 
 
-def batch_total(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], kind: str = "double") -> np.ndarray:
-    """The sum, over all batches of ``rows``, of what ``part`` makes of each."""
+def batch_total(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], kind: str = "double",
+                few: bool = False) -> np.ndarray:
+    """The sum, over all batches of ``rows``, of what ``part`` makes of each.
+
+    Spark adds up the sums of all tasks. Where ``rows`` are read by a ``few`` tasks only, the
+    driver does, which saves a shuffle for every total.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
         for batch in batches:
@@ -62,8 +67,9 @@ def batch_total(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], s
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums)], names=["place", "value"])
 
     sums = np.zeros(int(np.prod(shape)), "int64" if kind == "long" else "float64")
-    for place, value in rows.mapInArrow(add, f"place int, value {kind}").groupBy("place").agg(F.sum("value")).collect():
-        sums[place] = value
+    found = rows.mapInArrow(add, f"place int, value {kind}")
+    found = (found if few else found.groupBy("place").agg(F.sum("value").alias("value"))).toArrow()
+    np.add.at(sums, found["place"].to_numpy(), found["value"].to_numpy())
     return sums.reshape(shape)
 
 
